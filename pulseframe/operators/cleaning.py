@@ -115,3 +115,61 @@ def label_conflicts(readings: DataFrame) -> DataFrame:
 def period_rows(readings: DataFrame) -> DataFrame:
     """Rows whose day lies in the observation period."""
     return readings.filter(in_period())
+
+
+# SQL of the same operators over a view named `readings`, for cross-checking
+# them on another engine.
+
+QUARANTINE_COUNTS_SQL = """
+WITH r AS (
+  SELECT block,
+         CASE
+           WHEN ts_number IS NULL OR trim(ts_number) = '' THEN 'bad_id'
+           WHEN datetime IS NULL OR datetime < DATE '2021-01-01' OR datetime > DATE '2021-03-31' THEN 'bad_date'
+           WHEN pulse IS NULL OR isnan(pulse) OR pulse < 20 OR pulse > 250 THEN 'bad_pulse'
+           WHEN category IS NULL
+                OR lower(trim(category)) NOT IN ('pro_athlete', 'athlete', 'non_athlete') THEN 'bad_category'
+         END AS reason
+  FROM readings
+)
+SELECT block, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY block, reason
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT datetime, pulse, category, ts_number, block, loaded_at, count(*) AS copies
+FROM readings
+GROUP BY datetime, pulse, category, ts_number, block, loaded_at
+"""
+
+ROUND_READINGS_HALF_EVEN_SQL = """
+SELECT datetime, round_even(pulse, 0) AS pulse, category, ts_number, block, loaded_at FROM readings
+"""
+
+CANONICAL_LABELS_SQL = """
+WITH r AS (
+  SELECT DISTINCT datetime, pulse, lower(trim(category)) AS category, trim(ts_number) AS ts_number,
+         block, loaded_at
+  FROM readings
+  WHERE lower(trim(category)) IN ('pro_athlete', 'athlete', 'non_athlete')
+), per AS (
+  SELECT ts_number, category, count(*) AS n FROM r GROUP BY ts_number, category
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ts_number ORDER BY n DESC, category) AS rk,
+         sum(n) OVER (PARTITION BY ts_number) AS total
+  FROM per
+)
+SELECT ts_number, category, n AS agreeing, CAST(total - n AS BIGINT) AS disagreeing FROM ranked WHERE rk = 1
+"""
+
+LABEL_CONFLICTS_SQL = """
+WITH per AS (
+  SELECT trim(ts_number) AS ts_number, lower(trim(category)) AS category, count(*) AS rows
+  FROM readings
+  WHERE lower(trim(category)) IN ('pro_athlete', 'athlete', 'non_athlete')
+  GROUP BY trim(ts_number), lower(trim(category))
+), c AS (
+  SELECT ts_number, count(*) AS classes FROM per GROUP BY ts_number HAVING count(*) >= 2
+)
+SELECT per.ts_number, per.category, per.rows, CAST(c.classes AS INTEGER) AS classes
+FROM per JOIN c ON per.ts_number = c.ts_number
+"""

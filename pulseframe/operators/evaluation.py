@@ -153,3 +153,89 @@ def misclassified_series(predictions: DataFrame, features: DataFrame) -> DataFra
     return (wrong.join(feats, ["ts_number", "category"])
             .select("run_id", "ts_number", "category", "prediction", "probability", "n", "mean", "median"))
 
+
+
+# SQL of the same operators over a view named `predictions` (and
+# `readings` for misclassified_series), for cross-checking them on
+# another engine.
+
+_USABLE = """
+WITH u AS (SELECT DISTINCT * FROM predictions WHERE category IS NOT NULL AND prediction IS NOT NULL)
+, cls AS (SELECT run_id, category AS cls FROM u UNION SELECT run_id, prediction FROM u)
+"""
+
+_PER_CLASS = _USABLE + """
+, sup AS (SELECT run_id, category AS cls, count(*) AS support,
+                 count(*) FILTER (WHERE prediction = category) AS correct
+          FROM u GROUP BY run_id, category)
+, pred AS (SELECT run_id, prediction AS cls, count(*) AS predicted FROM u GROUP BY run_id, prediction)
+, m AS (
+  SELECT cls.run_id, cls.cls, coalesce(support, 0) AS support, coalesce(predicted, 0) AS predicted,
+         coalesce(correct, 0) AS correct
+  FROM cls LEFT JOIN sup ON sup.run_id = cls.run_id AND sup.cls = cls.cls
+           LEFT JOIN pred ON pred.run_id = cls.run_id AND pred.cls = cls.cls
+)
+, pr AS (
+  SELECT *, CASE WHEN predicted > 0 THEN correct / predicted ELSE 0 END AS precision,
+            CASE WHEN support > 0 THEN correct / support ELSE 0 END AS recall
+  FROM m
+)
+, f AS (
+  SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1
+  FROM pr
+)
+"""
+
+PRECISION_RECALL_BY_CLASS_SQL = _PER_CLASS + """
+SELECT run_id, cls AS category, CAST(support AS BIGINT) AS support, CAST(predicted AS BIGINT) AS predicted,
+       CAST(correct AS BIGINT) AS correct, precision, recall, f1
+FROM f
+"""
+
+EVALUATE_PREDICTIONS_SQL = _PER_CLASS + """
+, first AS (
+  SELECT run_id, cls, precision, recall,
+         row_number() OVER (PARTITION BY run_id ORDER BY support DESC, cls) AS rk
+  FROM f WHERE support > 0
+)
+SELECT f.run_id, CAST(sum(support) AS BIGINT) AS evaluated, any_value(first.cls) AS first_class,
+       sum(correct) / sum(support) AS accuracy,
+       any_value(first.precision) AS precision_first, any_value(first.recall) AS recall_first,
+       sum(support * f1) / sum(support) AS weighted_f1
+FROM f LEFT JOIN first ON first.run_id = f.run_id AND first.rk = 1
+GROUP BY f.run_id
+"""
+
+CONFUSION_MATRIX_SQL = _USABLE + """
+, n AS (SELECT run_id, category, prediction, count(*) AS n FROM u GROUP BY run_id, category, prediction)
+SELECT a.run_id, a.cls AS category, b.cls AS prediction, CAST(coalesce(n.n, 0) AS BIGINT) AS n
+FROM cls a JOIN cls b ON a.run_id = b.run_id
+LEFT JOIN n ON n.run_id = a.run_id AND n.category = a.cls AND n.prediction = b.cls
+"""
+
+NAMED_CONFUSION_TABLE_SQL = """
+WITH u AS (SELECT DISTINCT * FROM predictions WHERE category IS NOT NULL AND prediction IS NOT NULL)
+, runs AS (SELECT DISTINCT run_id FROM u)
+, p AS (SELECT unnest(['pro_athlete', 'athlete', 'non_athlete']) AS prediction)
+, n AS (
+  SELECT run_id, prediction,
+         count(*) FILTER (WHERE category = 'pro_athlete') AS pro_athlete,
+         count(*) FILTER (WHERE category = 'athlete') AS athlete,
+         count(*) FILTER (WHERE category = 'non_athlete') AS non_athlete
+  FROM u GROUP BY run_id, prediction
+)
+SELECT runs.run_id, p.prediction, CAST(coalesce(n.pro_athlete, 0) AS BIGINT) AS pro_athlete,
+       CAST(coalesce(n.athlete, 0) AS BIGINT) AS athlete, CAST(coalesce(n.non_athlete, 0) AS BIGINT) AS non_athlete
+FROM runs CROSS JOIN p LEFT JOIN n ON n.run_id = runs.run_id AND n.prediction = p.prediction
+"""
+
+RUN_AGREEMENT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM predictions WHERE run_id IN ('baseline', 'retrained'))
+, s AS (
+  SELECT run_id, ts_number, max(prediction) AS prediction FROM d
+  GROUP BY run_id, ts_number HAVING count(*) = 1 AND max(prediction) IS NOT NULL
+)
+SELECT a.prediction AS prediction_a, b.prediction AS prediction_b, count(*) AS series
+FROM s a JOIN s b ON a.ts_number = b.ts_number AND a.run_id = 'baseline' AND b.run_id = 'retrained'
+GROUP BY a.prediction, b.prediction
+"""

@@ -51,3 +51,13 @@ def pending_blocks(blocks: DataFrame, landing: DataFrame, readings: DataFrame) -
     return (known.join(loaded, "block", "left_anti")
             .select("block", F.coalesce("landed_file", "listed_file").alias("file_name"),
                     F.col("landed_file").isNotNull().alias("has_file"), "received_at"))
+
+
+# SQL of pending_blocks over views named `blocks`, `landing_files` and
+# `readings`, for cross-checking the operator on another engine.
+PENDING_BLOCKS_SQL = """
+WITH k AS (SELECT block FROM blocks UNION SELECT block FROM landing_files)
+SELECT k.block, coalesce(l.file_name, b.file_name) AS file_name, l.block IS NOT NULL AS has_file, l.received_at
+FROM k LEFT JOIN landing_files l ON l.block = k.block LEFT JOIN blocks b ON b.block = k.block
+WHERE k.block NOT IN (SELECT DISTINCT block FROM readings WHERE block IS NOT NULL)
+"""
