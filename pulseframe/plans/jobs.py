@@ -338,3 +338,49 @@ def synthetic_panel(spark: SparkSession, tables_dir: str, blocks: int | None = N
     params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
     n = blocks if blocks is not None else listed_block_count(spark, tables_dir)
     return synthetic.synthetic_panel(spark, params, n, series_per_block, seed=seed)
+
+
+# --- streaming ----------------------------------------------------------------------
+
+def _readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
+    from pulseframe.streaming.readings_stream import readings_source
+    schema = _readings(spark, tables_dir).schema
+    return readings_source(spark, T.table_files(tables_dir, T.OBSERVATIONS), schema, max_files_per_trigger)
+
+
+def stream_ingest_readings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream readings into a curated table of distinct clean rows; invalid rows go to quarantine."""
+    from pulseframe.streaming import readings_stream as rs
+    paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
+                               root or new_run_dir(spark, "stream_ingest_readings"), keep_partials=False)
+    return rs.curated_table(spark, paths)
+
+
+def stream_upsert_daily_readings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream readings into the one-value-per-series-and-day table."""
+    from pulseframe.streaming import readings_stream as rs
+    base = root or new_run_dir(spark, "stream_upsert_daily_readings")
+    return rs.upsert_stream(spark, _readings_stream(spark, tables_dir), f"{base}/table", f"{base}/_checkpoint")
+
+
+def stream_daily_category_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """On-time and late daily counts per class, kept current from the stream."""
+    from pulseframe.streaming import readings_stream as rs
+    paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
+                               root or new_run_dir(spark, "stream_daily_category_counts"))
+    return rs.daily_category_counts(spark, paths)
+
+
+def stream_series_running_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running count, mean, std, min, max and last load per series, kept current from the stream."""
+    from pulseframe.streaming import readings_stream as rs
+    paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
+                               root or new_run_dir(spark, "stream_series_running_stats"))
+    return rs.series_running_stats(spark, paths)
+
+
+def stream_late_reading_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rows and lateness per hour of loading, from the stream."""
+    from pulseframe.streaming import readings_stream as rs
+    return rs.late_monitor_stream(spark, _readings_stream(spark, tables_dir),
+                                  root or new_run_dir(spark, "stream_late_reading_monitor"))

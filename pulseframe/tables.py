@@ -21,3 +21,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table `name` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_files(tables_dir: str, name: str) -> str:
+    """A glob that matches exactly the files of table `name`, for file stream sources.
+
+    A stream source needs a folder or a pattern; the pattern also works when
+    the table is a single file.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
