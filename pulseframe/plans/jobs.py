@@ -384,3 +384,57 @@ def stream_late_reading_monitor(spark: SparkSession, tables_dir: str, root: str
     from pulseframe.streaming import readings_stream as rs
     return rs.late_monitor_stream(spark, _readings_stream(spark, tables_dir),
                                   root or new_run_dir(spark, "stream_late_reading_monitor"))
+
+
+# --- incremental jobs ------------------------------------------------------------------
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Ingest every landed file once: good records appended, bad ones quarantined, files logged."""
+    from pulseframe.streaming import landing_ingest as li
+    schema = _landing(spark, tables_dir).schema
+    source = li.landing_source(spark, T.table_files(tables_dir, T.LANDING), schema)
+    paths = li.ingest_landing(spark, source, root or new_run_dir(spark, "ingest_landing_files"))
+    return li.ingested_observations(spark, paths)
+
+
+def refresh_series_features(spark: SparkSession, tables_dir: str, loaded_after=None,
+                            root: str | None = None) -> DataFrame:
+    """Build the feature table from loads up to a cutoff, then refresh it with the later loads.
+
+    The default cutoff is seven days before the last load.
+    """
+    from pulseframe.plans import refresh
+    readings = _readings(spark, tables_dir)
+    cutoff = loaded_after if loaded_after is not None else refresh.latest_load_cutoff(readings)
+    path = root or new_run_dir(spark, "refresh_series_features")
+    before = readings.filter(F.col("loaded_at") <= F.lit(cutoff))
+    refresh.write_feature_table(features.clean_series_features(before), path)
+    return refresh.refresh_features(spark, readings, path, cutoff)
+
+
+# --- synthetic load tests ------------------------------------------------------------------
+
+def synthetic_load_test_blocks(spark: SparkSession, tables_dir: str, blocks: int | None = None,
+                               series_per_block: int = synthetic.PANEL_SERIES_PER_BLOCK, seed: int = 0,
+                               root: str | None = None) -> DataFrame:
+    """Write a generated panel as one CSV file per block and load blocks 1..n back."""
+    params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
+    n = blocks if blocks is not None else listed_block_count(spark, tables_dir)
+    panel = synthetic.synthetic_panel(spark, params, n, series_per_block, seed=seed)
+    path = root or new_run_dir(spark, "synthetic_load_test_blocks")
+    csv_files.write_csv_blocks(panel, path, one_file_per_block=True)
+    return csv_files.load_blocks(spark, path, list(range(1, n + 1)))
+
+
+def reproduce_reference_experiment(spark: SparkSession, tables_dir: str, blocks: int = 3000,
+                                   seed: int = 0) -> DataFrame:
+    """Generate a panel of `blocks` x 500 series, classify it, and report the test metrics."""
+    params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
+    panel = synthetic.synthetic_panel(spark, params, blocks, seed=seed)
+    observations = panel.select("datetime", "pulse", "category", "ts_number",
+                                csv_files.file_block("ts_number").alias("block"),
+                                F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
+    run = classify_observations(spark, observations)
+    series = run.features.agg(F.count(F.lit(1))).scalar()
+    return run.metrics.select(series.alias("series"), F.col("evaluated").alias("test_series"), "accuracy",
+                              "precision_first", "recall_first", "weighted_f1")
