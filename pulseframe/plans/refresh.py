@@ -44,7 +44,8 @@ def refresh_features(spark: SparkSession, readings: DataFrame, path: str, loaded
                      buckets: int = FEATURE_BUCKETS) -> DataFrame:
     """Recompute the feature rows of series with rows loaded after `loaded_after`; return the table.
 
-    `loaded_after` is a timestamp or a scalar column.
+    `loaded_after` is a timestamp or a scalar column; `buckets` must be the
+    count the table was written with.
     `readings` is the whole observation table.  The changed series are
     recomputed over all their rows; buckets without changed series are
     neither read nor written.
