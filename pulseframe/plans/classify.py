@@ -8,8 +8,8 @@ Steps, each a Spark job over the whole table:
 3. The label index is learnt on all of those rows, before the split.
 4. A seeded hash of the series id sends about 70% of series to training.
 5. MLlib fits an unregularised multinomial logistic regression on the
-   training rows (persisted, since the optimiser passes over them many
-   times).
+   training rows (persisted by MLlib, since the optimiser passes over them
+   many times).
 6. Test rows get the most probable class and its probability.
 7. The confusion matrix (predictions in rows) and the four reported
    metrics are derived from one table of pair counts.
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,9 +67,7 @@ def classify_observations(spark: SparkSession, observations: DataFrame, output_d
 
     vectors = model.feature_vectors(usable, index, skip_invalid=True)
     train_side = F.coalesce(in_train_split("ts_number", seed), F.lit(False))
-    train = vectors.filter(train_side).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = model.fit_logistic(train, max_iter=max_iter, tol=tol)
-    train.unpersist()
+    fitted = model.fit_logistic(vectors.filter(train_side), max_iter=max_iter, tol=tol)
     fitted.write().save(f"{out}/model")
 
     test = vectors.filter(~train_side)
@@ -93,7 +90,5 @@ def fitted_coefficients(spark: SparkSession, observations: DataFrame, seed: int
     labels = [r["category"] for r in index.orderBy("class_index").collect()]
     vectors = model.feature_vectors(usable, index, skip_invalid=True)
     train = vectors.filter(F.coalesce(in_train_split("ts_number", seed), F.lit(False)))
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     fitted = model.fit_logistic(train, max_iter=max_iter)
-    train.unpersist()
     return write_and_reload(model.coefficient_table(spark, fitted, labels, model_id), f"{out}/coefficients")
