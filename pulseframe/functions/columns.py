@@ -111,6 +111,11 @@ def series_key(*parts: Column | str) -> Column:
     return F.concat_ws("_", *[_col(p).cast("string") for p in parts])
 
 
+def calendar_days(start: _dt.date = PERIOD_START, periods: int = PERIOD_DAYS) -> Column:
+    """array<date> of `periods` consecutive days from `start`; explode it to get one row per day."""
+    return F.sequence(F.lit(start), F.date_add(F.lit(start), periods - 1))
+
+
 def day_delay_hours(loaded_at: Column | str = "loaded_at", day: Column | str = "datetime") -> Column:
     """Hours from the start of the day after `day` to `loaded_at` (fractional, may be negative)."""
     start_next = F.date_add(_col(day), 1).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.functions.columns import (
-    canonical_class, in_period, is_valid_reading, rejection_reason, round_half_even, series_id,
+    canonical_class, is_valid_reading, rejection_reason, round_half_even, series_id,
 )
 
 READING_COLUMNS = ("datetime", "pulse", "category", "ts_number", "block", "loaded_at")
@@ -112,11 +112,6 @@ def label_conflicts(readings: DataFrame) -> DataFrame:
     return per_class.join(classes, "ts_number").select("ts_number", "category", "rows", "classes")
 
 
-def period_rows(readings: DataFrame) -> DataFrame:
-    """Rows whose day lies in the observation period."""
-    return readings.filter(in_period())
-
-
 # SQL of the same operators over a view named `readings`, for cross-checking
 # them on another engine.
 

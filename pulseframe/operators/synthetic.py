@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.functions.columns import PERIOD_DAYS, PERIOD_START, round_half_even, series_key
+from pulseframe.functions.columns import PERIOD_DAYS, PERIOD_START, calendar_days, round_half_even, series_key
 
 PANEL_SERIES_PER_BLOCK = 500
 # Target rows per generated partition.
@@ -90,9 +90,9 @@ def synthetic_panel(spark: SparkSession, class_params: DataFrame, blocks: int,
                     seed: int = 0, start: _dt.date = PERIOD_START) -> DataFrame:
     """The observation panel: datetime, pulse, category, ts_number; one row per series and day."""
     series = synthetic_series(spark, class_params, blocks, series_per_block, seed, days)
-    daily = series.select("*", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day"))
+    daily = series.select("*", F.posexplode(calendar_days(start, days)).alias("day", "datetime"))
     z = hashed_normal(seed, "pulse", F.col("ts_number"), F.col("day"))
     return daily.select(
-        F.date_add(F.lit(start), F.col("day")).alias("datetime"),
+        "datetime",
         round_half_even(F.col("level") + F.col("spread") * z).alias("pulse"),
         "category", "ts_number")

@@ -277,11 +277,15 @@ def quarantine_landing_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def load_reading_blocks(spark: SparkSession, tables_dir: str, blocks: list[int] | None = None) -> DataFrame:
-    """Typed rows of the listed blocks' landed files; by default every block with a file."""
+    """Typed rows of the listed blocks' landed files.
+
+    Without a list it loads every landed file whose header is the declared
+    one; files that need matching by header name go through
+    ``ingest_landing_files`` instead.
+    """
     files = _landing(spark, tables_dir)
     if blocks is None:
-        # The block numbers of the landing table: one small value per file.
-        blocks = [r["block"] for r in files.select("block").orderBy("block").collect()]
+        files = files.filter(landing.first_line("body") == ",".join(landing.DECLARED_COLUMNS))
     return landing.load_reading_blocks(files, blocks)
 
 
