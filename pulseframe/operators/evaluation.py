@@ -239,3 +239,52 @@ SELECT a.prediction AS prediction_a, b.prediction AS prediction_b, count(*) AS s
 FROM s a JOIN s b ON a.ts_number = b.ts_number AND a.run_id = 'baseline' AND b.run_id = 'retrained'
 GROUP BY a.prediction, b.prediction
 """
+
+MISCLASSIFIED_SERIES_SQL = """
+WITH clean AS (
+  SELECT DISTINCT datetime, pulse, lower(trim(category)) AS category, trim(ts_number) AS ts_number,
+         block, loaded_at
+  FROM readings
+  WHERE trim(ts_number) <> ''
+    AND datetime BETWEEN DATE '2021-01-01' AND DATE '2021-03-31'
+    AND pulse BETWEEN 20 AND 250 AND NOT isnan(pulse)
+    AND lower(trim(category)) IN ('pro_athlete', 'athlete', 'non_athlete')
+), f AS (
+  SELECT ts_number, category, count(*) AS n, avg(pulse) AS mean, quantile_cont(pulse, 0.5) AS median
+  FROM clean GROUP BY ts_number, category
+), w AS (
+  SELECT DISTINCT * FROM predictions
+  WHERE category IS NOT NULL AND prediction IS NOT NULL AND category <> prediction
+)
+SELECT w.run_id, trim(w.ts_number) AS ts_number, w.category, w.prediction, w.probability, f.n, f.mean, f.median
+FROM w JOIN f ON trim(w.ts_number) = f.ts_number AND w.category = f.category
+"""
+
+
+def accuracy_by_block(predictions: DataFrame, run: str = "run_id") -> DataFrame:
+    """Per run and block (the first number of the series id): evaluated rows and accuracy.
+
+    A delivery whose series are predicted much worse than others points at
+    a bad block: shifted units, swapped labels or a broken sensor batch.
+    Rows whose id has no block number are grouped under a null block.
+    """
+    from pulseframe.sources.csv_files import file_block
+
+    rows = usable_predictions(predictions).withColumn("block", file_block("ts_number"))
+    return (rows.groupBy(run, "block").agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        F.sum(F.when(F.col("category") == F.col("prediction"), 1).otherwise(0)).cast("bigint").alias("correct"))
+        .withColumn("accuracy", F.col("correct") / F.col("evaluated")))
+
+
+ACCURACY_BY_BLOCK_SQL = """
+WITH u AS (SELECT DISTINCT * FROM predictions WHERE category IS NOT NULL AND prediction IS NOT NULL)
+, b AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(ts_number), '[0-9]+_[0-9]+')
+                 THEN TRY_CAST(split_part(trim(ts_number), '_', 1) AS BIGINT) END AS block
+  FROM u
+)
+SELECT run_id, block, count(*) AS evaluated, count(*) FILTER (WHERE category = prediction) AS correct,
+       count(*) FILTER (WHERE category = prediction) / count(*) AS accuracy
+FROM b GROUP BY run_id, block
+"""

@@ -87,3 +87,36 @@ def complete_feature_rows(features: DataFrame) -> DataFrame:
     for name in FEATURE_COLUMNS:
         cond = cond & F.col(name).isNotNull() & ~F.isnan(F.col(name))
     return features.filter(cond)
+
+
+# A series is an outlier of its class when its mean lies more than this many
+# standard deviations from the mean of its class's series means.
+OUTLIER_Z = 3.0
+
+
+def class_outlier_series(features: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
+    """Feature rows whose mean is far from the other series of their class.
+
+    For each class, the mean and standard deviation of its series' means
+    are computed (one small aggregate per class) and joined back; rows more
+    than `z` standard deviations away are returned with their z-score.
+    Such series are likely mislabelled subjects or faulty sensors, and they
+    pull the classifier's class boundaries.
+    """
+    per_class = features.groupBy("category").agg(
+        F.avg("mean").alias("class_mean"), F.stddev_samp("mean").alias("class_sd"))
+    # One row per class: the class table is broadcast.
+    scored = features.join(F.broadcast(per_class), "category").withColumn(
+        "z", (F.col("mean") - F.col("class_mean")) / F.col("class_sd"))
+    return (scored.filter(F.abs("z") > z)
+            .select("ts_number", "category", "n", "mean", "class_mean", "class_sd", "z"))
+
+
+CLASS_OUTLIER_SERIES_SQL = "WITH features AS (" + CLEAN_SERIES_FEATURES_SQL + """)
+, c AS (SELECT category, avg(mean) AS class_mean, stddev_samp(mean) AS class_sd FROM features GROUP BY category)
+, s AS (
+  SELECT f.ts_number, f.category, f.n, f.mean, c.class_mean, c.class_sd, (f.mean - c.class_mean) / c.class_sd AS z
+  FROM features f JOIN c ON f.category = c.category
+)
+SELECT * FROM s WHERE abs(z) > 3
+"""

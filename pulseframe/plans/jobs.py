@@ -442,3 +442,15 @@ def reproduce_reference_experiment(spark: SparkSession, tables_dir: str, blocks:
     series = run.features.agg(F.count(F.lit(1))).scalar()
     return run.metrics.select(series.alias("series"), F.col("evaluated").alias("test_series"), "accuracy",
                               "precision_first", "recall_first", "weighted_f1")
+
+
+# --- further reports -------------------------------------------------------------------
+
+def accuracy_by_block(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Evaluated rows and accuracy per prediction run and delivery block."""
+    return evaluation.accuracy_by_block(_predictions(spark, tables_dir))
+
+
+def class_outlier_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean feature rows whose mean is more than three class deviations from their class."""
+    return features.class_outlier_series(_clean_features(spark, tables_dir))
