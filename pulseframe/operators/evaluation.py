@@ -100,28 +100,35 @@ def precision_recall_by_class(predictions: DataFrame, run: str = "run_id", label
 
 
 def summary_metrics(pairs: DataFrame, run: str = "run_id", label: str = "category",
-                    prediction: str = "prediction") -> DataFrame:
+                    prediction: str = "prediction", first_class: str | None = None) -> DataFrame:
     """Per run: evaluated rows, class 0, accuracy, class-0 precision and recall, weighted F1.
 
-    Class 0 is the class with the most true rows, ties to the alphabetically
+    Class 0 is `first_class` when given (the class a label index numbered
+    0), else the class with the most true rows, ties to the alphabetically
     first, as a frequency-ordered label index numbers classes.  Weighted F1
     averages per-class F1 with the true-class share as weight.
     """
     m = per_class_metrics(pairs, run, label, prediction)
-    first = (m.filter(F.col("support") > 0).groupBy(run).agg(
-        F.min_by(F.struct(label, "precision", "recall"),
-                 F.struct(-F.col("support"), F.col(label))).alias("first")))
+    if first_class is None:
+        chosen = m.filter(F.col("support") > 0)
+        order = F.struct(-F.col("support"), F.col(label))
+    else:
+        chosen = m.filter(F.col(label) == first_class)
+        order = F.struct(F.col(label))
+    first = chosen.groupBy(run).agg(F.min_by(F.struct(label, "precision", "recall"), order).alias("first"))
     totals = m.groupBy(run).agg(
         F.sum("support").alias("evaluated"),
         F.sum("correct").alias("_correct"),
         F.sum(F.col("support") * F.col("f1")).alias("_wf1"))
-    return (totals.join(first, run, "left").select(
+    out = totals.join(first, run, "left")
+    zero = F.lit(0.0)
+    return out.select(
         run, F.col("evaluated").cast("bigint").alias("evaluated"),
-        F.col("first").getField(label).alias("first_class"),
+        (F.col("first").getField(label) if first_class is None else F.lit(first_class)).alias("first_class"),
         (F.col("_correct") / F.col("evaluated")).alias("accuracy"),
-        F.col("first").getField("precision").alias("precision_first"),
-        F.col("first").getField("recall").alias("recall_first"),
-        (F.col("_wf1") / F.col("evaluated")).alias("weighted_f1")))
+        F.coalesce(F.col("first").getField("precision"), zero).alias("precision_first"),
+        F.coalesce(F.col("first").getField("recall"), zero).alias("recall_first"),
+        (F.col("_wf1") / F.col("evaluated")).alias("weighted_f1"))
 
 
 def evaluate_predictions(predictions: DataFrame, run: str = "run_id", label: str = "category",

@@ -76,7 +76,7 @@ def classify_observations(spark: SparkSession, observations: DataFrame, output_d
     pairs = evaluation.pair_counts(scored).cache()
     confusion = evaluation.confusion_matrix(scored)
     named = evaluation.named_confusion_table(scored, classes=tuple(labels))
-    metrics = evaluation.summary_metrics(pairs)
+    metrics = evaluation.summary_metrics(pairs, first_class=labels[0])
     return ClassificationRun(features, labels, fitted, predictions, confusion, named, metrics, out)
 
 
