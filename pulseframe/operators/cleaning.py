@@ -45,8 +45,16 @@ def clean_readings(readings: DataFrame) -> DataFrame:
     a finite pulse in 20..250 and a known class.  De-duplication runs after
     normalisation, so spellings that differ only in case or padding count
     once.  Rows differing only in loaded_at are different rows.
+
+    The rows are hash-partitioned on all their columns and de-duplicated
+    within each partition: one exchange and no map-side pass, which gains
+    nothing when repeats are rare.  Partitioning on every column spreads a
+    series with a large share of the rows over all tasks.  Valid pulses are
+    finite and at least 20, so hashing the raw values keeps equal rows
+    together.
     """
-    return normalized(readings.filter(is_valid_reading())).distinct()
+    rows = normalized(readings.filter(is_valid_reading()))
+    return rows.repartition(*rows.columns).distinct()
 
 
 def rejected_readings(readings: DataFrame) -> DataFrame:
