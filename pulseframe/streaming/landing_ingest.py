@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.sources.landing import good_landed_records, quarantine_landing_records, validate_landing_headers
+from pulseframe.sources.landing import classified_records, good_records, rejected_records, validate_landing_headers
 from pulseframe.streaming.readings_stream import run_until_caught_up, stored_table, write_batch
 
 INGESTED_COLUMNS = ("datetime", "pulse", "category", "ts_number", "block", "file_name", "record_no")
@@ -73,16 +73,19 @@ def ingest_handler(spark: SparkSession, paths: IngestPaths):
         if log is not None:
             done = log.filter(F.col("batch_id") != int(batch_id)).select("file_name")
             files = files.join(done, "file_name", "left_anti")
-        # Materialise the batch's new files once; every output below reads them.
-        files = files.checkpoint(eager=True)
-        write_batch(good_landed_records(files).select(*INGESTED_COLUMNS), paths.observations, batch_id)
-        write_batch(quarantine_landing_records(files), paths.quarantine, batch_id)
+        # Parse the batch's new files once; both record outputs read the result.
+        files = files.persist()
+        classified = classified_records(files).persist()
+        write_batch(good_records(classified).select(*INGESTED_COLUMNS), paths.observations, batch_id)
+        write_batch(rejected_records(classified), paths.quarantine, batch_id)
+        classified.unpersist()
         checked = validate_landing_headers(files)
         write_batch(checked.select("file_name", "block", "status", "records",
-                                    F.lit(int(batch_id)).cast("bigint").alias("ingest_batch")),
-                     paths.file_log, batch_id)
+                                   F.lit(int(batch_id)).cast("bigint").alias("ingest_batch")),
+                    paths.file_log, batch_id)
         write_batch(files.select("block", "file_name", F.lit("loaded").alias("status"), "received_at"),
-                     paths.manifest_updates, batch_id)
+                    paths.manifest_updates, batch_id)
+        files.unpersist()
 
     return handle
 
