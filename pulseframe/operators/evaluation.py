@@ -56,7 +56,7 @@ def confusion_matrix(predictions: DataFrame, run: str = "run_id", label: str = "
 def named_confusion_table(predictions: DataFrame, classes: tuple[str, ...] = CLASSES,
                           run: str = "run_id", label: str = "category",
                           prediction: str = "prediction") -> DataFrame:
-    """Confusion matrix as published: predicted classes in rows, true classes as columns.
+    """Confusion matrix laid out for reports: predicted classes in rows, true classes as columns.
 
     One row per run and predicted class of `classes`, including classes
     never predicted; pairs outside `classes` are not counted.

@@ -61,7 +61,7 @@ def series_features(readings: DataFrame) -> DataFrame:
     """Seven statistics of pulse per (ts_number, category) as stored, repeats included.
 
     A null category is its own group and a series carrying two classes
-    yields two rows, as the original analysis grouped them.
+    yields two rows, because the class is part of the key.
     """
     return describe(readings, ["ts_number", "category"], "pulse")
 

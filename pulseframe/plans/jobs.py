@@ -430,7 +430,7 @@ def synthetic_load_test_blocks(spark: SparkSession, tables_dir: str, blocks: int
     return csv_files.load_blocks(spark, path, list(range(1, n + 1)))
 
 
-def reproduce_reference_experiment(spark: SparkSession, tables_dir: str, blocks: int = 3000,
+def classify_generated_panel(spark: SparkSession, tables_dir: str, blocks: int = 3000,
                                    seed: int = 0) -> DataFrame:
     """Generate a panel of `blocks` x 500 series, classify it, and report the test metrics."""
     params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)

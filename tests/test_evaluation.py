@@ -1,4 +1,4 @@
-"""Evaluation metrics: the published confusion matrix and Spark's own evaluator."""
+"""Evaluation metrics: a worked confusion matrix and Spark's own evaluator."""
 
 from __future__ import annotations
 
@@ -7,18 +7,18 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 
 from pulseframe.operators import evaluation
 
-# Published confusion matrix of the original experiment, by class index:
+# Confusion matrix of a full-size three-class run, by class index:
 # (true class, predicted class) -> count.
-PUBLISHED = {
+FULL_RUN = {
     (0, 0): 135481, (1, 0): 10054, (2, 0): 3546,
     (0, 1): 10317, (1, 1): 140633, (2, 1): 0,
     (0, 2): 5488, (1, 2): 0, (2, 2): 145935,
 }
-# The metrics printed beside it.
-PUBLISHED_ACCURACY = 0.9348660107120548
-PUBLISHED_PRECISION_0 = 0.9087744246416377
-PUBLISHED_RECALL_0 = 0.8955289980566609
-PUBLISHED_WEIGHTED_F1 = 0.9347111814071491
+# The four metrics that matrix gives: accuracy, class-0 precision and recall, weighted F1.
+EXPECTED_ACCURACY = 0.9348660107120548
+EXPECTED_PRECISION_0 = 0.9087744246416377
+EXPECTED_RECALL_0 = 0.8955289980566609
+EXPECTED_WEIGHTED_F1 = 0.9347111814071491
 
 
 def pairs_frame(spark, counts):
@@ -26,14 +26,14 @@ def pairs_frame(spark, counts):
     return spark.createDataFrame(rows, "run_id string, category string, prediction string, n bigint")
 
 
-def test_published_matrix_gives_published_metrics(spark):
-    m = evaluation.summary_metrics(pairs_frame(spark, PUBLISHED)).collect()[0]
+def test_full_run_matrix_gives_its_metrics(spark):
+    m = evaluation.summary_metrics(pairs_frame(spark, FULL_RUN)).collect()[0]
     assert m["first_class"] == "c0"
-    assert m["evaluated"] == sum(PUBLISHED.values())
-    assert m["accuracy"] == pytest.approx(PUBLISHED_ACCURACY, abs=1e-12)
-    assert m["precision_first"] == pytest.approx(PUBLISHED_PRECISION_0, abs=1e-12)
-    assert m["recall_first"] == pytest.approx(PUBLISHED_RECALL_0, abs=1e-12)
-    assert m["weighted_f1"] == pytest.approx(PUBLISHED_WEIGHTED_F1, abs=1e-12)
+    assert m["evaluated"] == sum(FULL_RUN.values())
+    assert m["accuracy"] == pytest.approx(EXPECTED_ACCURACY, abs=1e-12)
+    assert m["precision_first"] == pytest.approx(EXPECTED_PRECISION_0, abs=1e-12)
+    assert m["recall_first"] == pytest.approx(EXPECTED_RECALL_0, abs=1e-12)
+    assert m["weighted_f1"] == pytest.approx(EXPECTED_WEIGHTED_F1, abs=1e-12)
 
 
 def test_class_never_predicted_or_never_true_scores_zero(spark):
