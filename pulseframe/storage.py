@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output: ``spark.checkpoint.dir`` of the session."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    context = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         master = spark.conf.get("spark.master", "")
         if not master.startswith("local"):
@@ -30,8 +32,8 @@ def work_root(spark: SparkSession) -> str:
                 "jobs write their tables below it")
         root = tempfile.mkdtemp(prefix="pulseframe-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
