@@ -431,14 +431,16 @@ def synthetic_load_test_blocks(spark: SparkSession, tables_dir: str, blocks: int
 
 
 def classify_generated_panel(spark: SparkSession, tables_dir: str, blocks: int = 3000,
-                                   seed: int = 0) -> DataFrame:
-    """Generate a panel of `blocks` x 500 series, classify it, and report the test metrics."""
+                             seed: int = 0) -> DataFrame:
+    """Generate a panel of `blocks` x 500 series, classify it, and report the test metrics.
+
+    Generated readings are valid and there is exactly one per series and
+    day, so cleaning them changes nothing; the feature rows are computed
+    straight from the panel, which saves a shuffle of every generated row.
+    """
     params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
     panel = synthetic.synthetic_panel(spark, params, blocks, seed=seed)
-    observations = panel.select("datetime", "pulse", "category", "ts_number",
-                                csv_files.file_block("ts_number").alias("block"),
-                                F.lit(None).cast("timestamp_ntz").alias("loaded_at"))
-    run = classify_observations(spark, observations)
+    run = classify_observations(spark, panel, features=features.clean_features_from_clean(panel))
     series = run.features.agg(F.count(F.lit(1))).scalar()
     return run.metrics.select(series.alias("series"), F.col("evaluated").alias("test_series"), "accuracy",
                               "precision_first", "recall_first", "weighted_f1")
