@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.functions.columns import PERIOD_DAYS, PERIOD_START, calendar_days, round_half_even, series_key
+from pulseframe.storage import parallelism
 
 PANEL_SERIES_PER_BLOCK = 500
 # Target rows per generated partition.
@@ -58,7 +59,7 @@ def synthetic_series(spark: SparkSession, class_params: DataFrame, blocks: int,
     rows = _class_rows(class_params)
     total_w = sum(float(r["weight"]) for r in rows)
     n_series = int(blocks) * int(series_per_block)
-    parts = max(spark.sparkContext.defaultParallelism,
+    parts = max(parallelism(spark),
                 math.ceil(n_series * max(days, 1) / ROWS_PER_PARTITION))
     base = spark.range(0, n_series, numPartitions=parts)
     block = (F.col("id") / series_per_block).cast("bigint") + 1

@@ -55,3 +55,11 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots to plan for: the context's default parallelism, else the shuffle partition count."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
