@@ -304,7 +304,7 @@ def pending_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_csv_blocks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the observation table as CSV block folders and return what reading them back gives."""
     path = root or new_run_dir(spark, "csv_blocks")
-    csv_files.write_csv_blocks(_readings(spark, tables_dir), path)
+    csv_files.write_csv_blocks(_readings(spark, tables_dir), path, block_col="block")
     return csv_files.read_csv_blocks(spark, path)
 
 
