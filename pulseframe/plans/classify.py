@@ -4,8 +4,8 @@ Steps, each a Spark job over the whole table:
 
 1. Clean feature rows (one per trimmed series and canonical class), written
    to storage so every later step starts from stored data.
-2. Feature rows with all seven statistics present are the classifier's rows.
-3. The label index is learnt on all of those rows, before the split.
+2. The label index is learnt on all feature rows, before the split.
+3. Feature rows with all seven statistics present are the classifier's rows.
 4. A seeded hash of the series id sends about 70% of series to training.
 5. MLlib fits an unregularised multinomial logistic regression on the
    training rows (persisted by MLlib, since the optimiser passes over them
@@ -58,7 +58,8 @@ def classify_observations(spark: SparkSession, observations: DataFrame, output_d
         features = clean_series_features(observations)
     features = write_and_reload(features, f"{out}/features")
     usable = complete_feature_rows(features)
-    index = model.label_index(usable)
+    # The class dictionary counts every feature row, before the split.
+    index = model.label_index(features)
     # One row per class: the label list is collected with the model.
     index_rows = index.orderBy("class_index").collect()
     labels = [r["category"] for r in index_rows]
@@ -86,7 +87,7 @@ def fitted_coefficients(spark: SparkSession, observations: DataFrame, seed: int
     out = new_run_dir(spark, "fit_logistic_model")
     features = write_and_reload(clean_series_features(observations), f"{out}/features")
     usable = complete_feature_rows(features)
-    index = model.label_index(usable)
+    index = model.label_index(features)
     labels = [r["category"] for r in index.orderBy("class_index").collect()]
     vectors = model.feature_vectors(usable, index, skip_invalid=True)
     train = vectors.filter(F.coalesce(in_train_split("ts_number", seed), F.lit(False)))
