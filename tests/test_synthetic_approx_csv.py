@@ -142,11 +142,11 @@ def test_load_blocks_from_files(spark):
 
 
 def test_load_blocks_checks_header_names(spark):
-    folder = tempfile.mkdtemp(prefix="csv-")
-    with open(f"{folder}/block=1.csv", "w") as fh:
-        fh.write("ts_number,pulse,category,datetime\n1_1,60.0,athlete,2021-01-01\n")
     import os
+    folder = tempfile.mkdtemp(prefix="csv-")
     os.makedirs(f"{folder}/block=2")
-    os.rename(f"{folder}/block=1.csv", f"{folder}/block=2/part.csv")
+    # A block file whose header lists the declared columns in another order.
+    with open(f"{folder}/block=2/part.csv", "w") as fh:
+        fh.write("ts_number,pulse,category,datetime\n1_1,60.0,athlete,2021-01-01\n")
     with pytest.raises(Exception):
         csv_files.load_blocks(spark, folder, [2]).collect()
