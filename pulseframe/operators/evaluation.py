@@ -73,17 +73,23 @@ def named_confusion_table(predictions: DataFrame, classes: tuple[str, ...] = CLA
 
 def per_class_metrics(pairs: DataFrame, run: str = "run_id", label: str = "category",
                       prediction: str = "prediction") -> DataFrame:
-    """Support, predicted, correct, precision, recall and F1 per run and class from pair counts."""
-    by_true = pairs.groupBy(run, F.col(label).alias("cls")).agg(
-        F.sum("n").alias("support"),
-        F.sum(F.when(F.col(label) == F.col(prediction), F.col("n")).otherwise(0)).alias("correct"))
-    by_pred = pairs.groupBy(run, F.col(prediction).alias("cls")).agg(F.sum("n").alias("predicted"))
-    classes = _run_classes(pairs, run, label, prediction)
-    m = (classes.join(by_true, [run, "cls"], "left").join(by_pred, [run, "cls"], "left")
-         .select(run, F.col("cls").alias(label),
-                 F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-                 F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-                 F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct")))
+    """Support, predicted, correct, precision, recall and F1 per run and class from pair counts.
+
+    Each pair count contributes to its true class (support, correct) and to
+    its predicted class (predicted); one aggregation adds them up, so every
+    class seen on either side gets a row.
+    """
+    n = F.col("n").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    as_true = F.struct(F.col(label).alias("cls"), n.alias("support"), zero.alias("predicted"),
+                       F.when(F.col(label) == F.col(prediction), n).otherwise(zero).alias("correct"))
+    as_pred = F.struct(F.col(prediction).alias("cls"), zero.alias("support"), n.alias("predicted"),
+                       zero.alias("correct"))
+    parts = pairs.select(run, F.explode(F.array(as_true, as_pred)).alias("e")).select(run, "e.*")
+    m = parts.groupBy(run, F.col("cls").alias(label)).agg(
+        F.sum("support").cast("bigint").alias("support"),
+        F.sum("predicted").cast("bigint").alias("predicted"),
+        F.sum("correct").cast("bigint").alias("correct"))
     precision = F.when(F.col("predicted") > 0, F.col("correct") / F.col("predicted")).otherwise(F.lit(0.0))
     recall = F.when(F.col("support") > 0, F.col("correct") / F.col("support")).otherwise(F.lit(0.0))
     m = m.withColumn("precision", precision).withColumn("recall", recall)
@@ -106,21 +112,21 @@ def summary_metrics(pairs: DataFrame, run: str = "run_id", label: str = "categor
     Class 0 is `first_class` when given (the class a label index numbered
     0), else the class with the most true rows, ties to the alphabetically
     first, as a frequency-ordered label index numbers classes.  Weighted F1
-    averages per-class F1 with the true-class share as weight.
+    averages per-class F1 with the true-class share as weight.  One
+    aggregation per run over the per-class rows.
     """
     m = per_class_metrics(pairs, run, label, prediction)
+    picked = F.struct(label, "precision", "recall")
     if first_class is None:
-        chosen = m.filter(F.col("support") > 0)
-        order = F.struct(-F.col("support"), F.col(label))
+        first = F.min_by(F.when(F.col("support") > 0, picked),
+                         F.struct(F.col("support") <= 0, -F.col("support"), F.col(label)))
     else:
-        chosen = m.filter(F.col(label) == first_class)
-        order = F.struct(F.col(label))
-    first = chosen.groupBy(run).agg(F.min_by(F.struct(label, "precision", "recall"), order).alias("first"))
-    totals = m.groupBy(run).agg(
+        first = F.max(F.when(F.col(label) == first_class, picked))
+    out = m.groupBy(run).agg(
         F.sum("support").alias("evaluated"),
         F.sum("correct").alias("_correct"),
-        F.sum(F.col("support") * F.col("f1")).alias("_wf1"))
-    out = totals.join(first, run, "left")
+        F.sum(F.col("support") * F.col("f1")).alias("_wf1"),
+        first.alias("first"))
     zero = F.lit(0.0)
     return out.select(
         run, F.col("evaluated").cast("bigint").alias("evaluated"),
