@@ -23,10 +23,15 @@ def usable_predictions(predictions: DataFrame, label: str = "category",
 
 
 def pair_counts(predictions: DataFrame, run: str = "run_id", label: str = "category",
-                prediction: str = "prediction") -> DataFrame:
-    """Rows per (run, true class, predicted class) that occur, over usable predictions."""
-    return (usable_predictions(predictions, label, prediction)
-            .groupBy(run, label, prediction).agg(F.count(F.lit(1)).alias("n")))
+                prediction: str = "prediction", dedupe: bool = True) -> DataFrame:
+    """Rows per (run, true class, predicted class) that occur, over usable predictions.
+
+    With ``dedupe`` identical rows count once; scores made by this library
+    are unique per row already and can skip that shuffle.
+    """
+    rows = (usable_predictions(predictions, label, prediction) if dedupe
+            else predictions.filter(F.col(label).isNotNull() & F.col(prediction).isNotNull()))
+    return rows.groupBy(run, label, prediction).agg(F.count(F.lit(1)).alias("n"))
 
 
 def _run_classes(pairs: DataFrame, run: str, label: str, prediction: str) -> DataFrame:

@@ -74,7 +74,7 @@ def classify_observations(spark: SparkSession, observations: DataFrame, output_d
     test = vectors.filter(~train_side)
     predictions = write_and_reload(model.predict_classes(fitted, test, labels), f"{out}/predictions")
     scored = predictions.withColumn("run_id", F.lit("test"))
-    pairs = evaluation.pair_counts(scored).cache()
+    pairs = evaluation.pair_counts(scored, dedupe=False).cache()
     confusion = evaluation.confusion_matrix(scored)
     named = evaluation.named_confusion_table(scored, classes=tuple(labels))
     metrics = evaluation.summary_metrics(pairs, first_class=labels[0])

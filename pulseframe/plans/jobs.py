@@ -211,7 +211,7 @@ def evaluate_coefficient_models(spark: SparkSession, tables_dir: str) -> DataFra
     """Accuracy and weighted F1 of every given model over all clean series."""
     coefficients = T.read_table(spark, tables_dir, T.COEFFICIENTS)
     scored = model.predict_with_coefficients(_scorable_features(spark, tables_dir), coefficients)
-    pairs = evaluation.pair_counts(scored, run="model_id")
+    pairs = evaluation.pair_counts(scored, run="model_id", dedupe=False)
     return (evaluation.summary_metrics(pairs, run="model_id")
             .select("model_id", "evaluated", "accuracy", "weighted_f1"))
 
