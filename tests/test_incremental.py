@@ -136,3 +136,34 @@ def test_ingest_counts_every_file_once_across_restarts(spark):
     manifest = landing_ingest.current_manifest(spark, read_table(spark, tables("sf0.1"), "blocks"), paths)
     loaded = {r["block"] for r in manifest.filter("status = 'loaded'").collect()}
     assert {r["block"] for r in landing.collect()} <= loaded
+
+
+def test_stream_survives_a_failure_inside_a_batch(spark):
+    readings = read_table(spark, tables("sf0.001"), "readings")
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    _split_into_files(spark, readings, f"{source}/a", 3)
+    root = new_run_dir(spark, "test-crash")
+    paths = readings_stream.CurationPaths(root)
+    handler = readings_stream.curation_handler(spark, paths)
+
+    def failing(batch, batch_id):
+        if batch_id == 1:
+            # Write part of the batch's output, then fail as a lost job would.
+            readings_stream.write_batch(cleaning.clean_readings(batch).limit(5), paths.curated, batch_id)
+            raise RuntimeError("simulated failure")
+        handler(batch, batch_id)
+
+    stream = readings_stream.readings_source(spark, f"{source}/*", readings.schema, max_files_per_trigger=1)
+    try:
+        readings_stream.run_until_caught_up(stream, failing, paths.checkpoint)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    stream = readings_stream.readings_source(spark, f"{source}/*", readings.schema, max_files_per_trigger=1)
+    readings_stream.run_until_caught_up(stream, handler, paths.checkpoint)
+    assert _same(readings_stream.curated_table(spark, paths), cleaning.clean_readings(readings))
+    stats = readings_stream.series_running_stats(spark, paths).drop("last_loaded")
+    expected = features.clean_series_features(readings).select("ts_number", "category", "n", "mean", "std",
+                                                               "min", "max")
+    assert _same(stats, expected)
