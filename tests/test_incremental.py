@@ -167,3 +167,31 @@ def test_stream_survives_a_failure_inside_a_batch(spark):
     expected = features.clean_series_features(readings).select("ts_number", "category", "n", "mean", "std",
                                                                "min", "max")
     assert _same(stats, expected)
+
+
+def test_ingest_survives_a_failure_inside_a_batch(spark):
+    landing = read_table(spark, tables("sf0.1"), "landing_files")
+    source = tempfile.mkdtemp(prefix="landing-src-")
+    landing.repartition(3, "file_name").write.parquet(f"{source}/a")
+    root = new_run_dir(spark, "test-ingest-crash")
+    paths = landing_ingest.IngestPaths(root)
+    handler = landing_ingest.ingest_handler(spark, paths)
+
+    def failing(batch, batch_id):
+        if batch_id == 1:
+            handler(batch, batch_id)
+            raise RuntimeError("simulated failure after the outputs, before the commit")
+        handler(batch, batch_id)
+
+    src = landing_ingest.landing_source(spark, f"{source}/*", landing.schema, max_files_per_trigger=1)
+    try:
+        readings_stream.run_until_caught_up(src, failing, paths.checkpoint)
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    src = landing_ingest.landing_source(spark, f"{source}/*", landing.schema, max_files_per_trigger=1)
+    landing_ingest.ingest_landing(spark, src, root)
+    from pulseframe.sources.landing import good_landed_records
+    assert _same(landing_ingest.ingested_observations(spark, paths), good_landed_records(landing))
+    assert spark.read.parquet(paths.file_log).count() == landing.count()
