@@ -18,9 +18,12 @@ from pulseframe.functions.columns import in_train_split
 from pulseframe.operators import (
     approx, cleaning, evaluation, features, manifest, model, quality, synthetic, upsert,
 )
+from pulseframe.plans import refresh
 from pulseframe.plans.classify import classify_observations, fitted_coefficients
 from pulseframe.sources import csv_files, landing
 from pulseframe.storage import new_run_dir, write_and_reload
+from pulseframe.streaming import landing_ingest as li
+from pulseframe.streaming import readings_stream as rs
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,14 +350,12 @@ def synthetic_panel(spark: SparkSession, tables_dir: str, blocks: int | None = N
 # --- streaming ----------------------------------------------------------------------
 
 def _readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
-    from pulseframe.streaming.readings_stream import readings_source
     schema = _readings(spark, tables_dir).schema
-    return readings_source(spark, T.table_files(tables_dir, T.OBSERVATIONS), schema, max_files_per_trigger)
+    return rs.readings_source(spark, T.table_files(tables_dir, T.OBSERVATIONS), schema, max_files_per_trigger)
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream readings into a curated table of distinct clean rows; invalid rows go to quarantine."""
-    from pulseframe.streaming import readings_stream as rs
     paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
                                root or new_run_dir(spark, "stream_ingest_readings"), keep_partials=False)
     return rs.curated_table(spark, paths)
@@ -362,14 +363,12 @@ def stream_ingest_readings(spark: SparkSession, tables_dir: str, root: str | Non
 
 def stream_upsert_daily_readings(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream readings into the one-value-per-series-and-day table."""
-    from pulseframe.streaming import readings_stream as rs
     base = root or new_run_dir(spark, "stream_upsert_daily_readings")
     return rs.upsert_stream(spark, _readings_stream(spark, tables_dir), f"{base}/table", f"{base}/_checkpoint")
 
 
 def stream_daily_category_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """On-time and late daily counts per class, kept current from the stream."""
-    from pulseframe.streaming import readings_stream as rs
     paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
                                root or new_run_dir(spark, "stream_daily_category_counts"))
     return rs.daily_category_counts(spark, paths)
@@ -377,7 +376,6 @@ def stream_daily_category_counts(spark: SparkSession, tables_dir: str, root: str
 
 def stream_series_running_stats(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Running count, mean, std, min, max and last load per series, kept current from the stream."""
-    from pulseframe.streaming import readings_stream as rs
     paths = rs.curate_readings(spark, _readings_stream(spark, tables_dir),
                                root or new_run_dir(spark, "stream_series_running_stats"))
     return rs.series_running_stats(spark, paths)
@@ -385,7 +383,6 @@ def stream_series_running_stats(spark: SparkSession, tables_dir: str, root: str
 
 def stream_late_reading_monitor(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rows and lateness per hour of loading, from the stream."""
-    from pulseframe.streaming import readings_stream as rs
     return rs.late_monitor_stream(spark, _readings_stream(spark, tables_dir),
                                   root or new_run_dir(spark, "stream_late_reading_monitor"))
 
@@ -394,7 +391,6 @@ def stream_late_reading_monitor(spark: SparkSession, tables_dir: str, root: str
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Ingest every landed file once: good records appended, bad ones quarantined, files logged."""
-    from pulseframe.streaming import landing_ingest as li
     schema = _landing(spark, tables_dir).schema
     source = li.landing_source(spark, T.table_files(tables_dir, T.LANDING), schema)
     paths = li.ingest_landing(spark, source, root or new_run_dir(spark, "ingest_landing_files"))
@@ -407,7 +403,6 @@ def refresh_series_features(spark: SparkSession, tables_dir: str, loaded_after=N
 
     The default cutoff is seven days before the last load.
     """
-    from pulseframe.plans import refresh
     readings = _readings(spark, tables_dir)
     cutoff = loaded_after if loaded_after is not None else refresh.latest_load_cutoff(readings)
     path = root or new_run_dir(spark, "refresh_series_features")
