@@ -35,9 +35,18 @@ def write_feature_table(features: DataFrame, path: str, buckets: int = FEATURE_B
      .write.mode("overwrite").partitionBy("bucket").parquet(path))
 
 
+# Schema of the stored feature table, so an empty table reads too.
+FEATURE_TABLE_SCHEMA = ("ts_number string, category string, n bigint, mean double, std double, min double, "
+                        "low_quart double, median double, up_quart double, max double, bucket int")
+
+
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored feature table without its bucket column (placeholder rows skipped)."""
-    return spark.read.parquet(path).filter(F.col("n").isNotNull()).select(*FEATURE_TABLE_COLUMNS)
+    return _stored(spark, path).filter(F.col("n").isNotNull()).select(*FEATURE_TABLE_COLUMNS)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FEATURE_TABLE_SCHEMA).parquet(path)
 
 
 def refresh_features(spark: SparkSession, readings: DataFrame, path: str, loaded_after,
@@ -55,7 +64,7 @@ def refresh_features(spark: SparkSession, readings: DataFrame, path: str, loaded
     rows = readings.join(changed, series_id(readings["ts_number"]) == changed["ts_number"], "left_semi")
     fresh = clean_series_features(rows)
     touched = changed.select(_bucket("ts_number", buckets).alias("bucket")).distinct()
-    stored = spark.read.parquet(path).filter(F.col("n").isNotNull())
+    stored = _stored(spark, path).filter(F.col("n").isNotNull())
     kept = (stored.join(touched, "bucket", "left_semi")
             .join(changed, "ts_number", "left_anti")
             .select(*FEATURE_TABLE_COLUMNS))
