@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.sources.landing import classified_records, good_records, rejected_records, validate_landing_headers
-from pulseframe.streaming.readings_stream import run_until_caught_up, stored_table, write_batch
+from pulseframe.streaming.readings_stream import read_or_empty, run_until_caught_up, stored_table, write_batch
 
 INGESTED_COLUMNS = ("datetime", "pulse", "category", "ts_number", "block", "file_name", "record_no")
 
@@ -99,7 +99,9 @@ def ingest_landing(spark: SparkSession, source: DataFrame, root: str) -> IngestP
 
 def ingested_observations(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Good records of every ingested file."""
-    return spark.read.parquet(paths.observations).select(*INGESTED_COLUMNS)
+    schema = ("datetime date, pulse double, category string, ts_number string, block bigint, "
+              "file_name string, record_no bigint, batch_id int")
+    return read_or_empty(spark, paths.observations, schema).select(*INGESTED_COLUMNS)
 
 
 def current_manifest(spark: SparkSession, blocks: DataFrame, paths: IngestPaths) -> DataFrame:

@@ -195,3 +195,22 @@ def test_ingest_survives_a_failure_inside_a_batch(spark):
     from pulseframe.sources.landing import good_landed_records
     assert _same(landing_ingest.ingested_observations(spark, paths), good_landed_records(landing))
     assert spark.read.parquet(paths.file_log).count() == landing.count()
+
+
+def test_streams_and_block_files_on_empty_input(spark):
+    readings = read_table(spark, tables("sf0.001"), "readings")
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    readings.limit(0).write.parquet(f"{source}/a")
+    paths = readings_stream.curate_readings(
+        spark, readings_stream.readings_source(spark, f"{source}/*", readings.schema), new_run_dir(spark, "test-empty"))
+    assert readings_stream.curated_table(spark, paths).count() == 0
+    assert readings_stream.series_running_stats(spark, paths).count() == 0
+    assert readings_stream.daily_category_counts(spark, paths).count() == 0
+    root = new_run_dir(spark, "test-empty-monitor")
+    stream = readings_stream.readings_source(spark, f"{source}/*", readings.schema)
+    assert readings_stream.late_monitor_stream(spark, stream, root).count() == 0
+    from pulseframe.sources import csv_files
+    out = new_run_dir(spark, "test-empty-csv")
+    csv_files.write_csv_blocks(readings.limit(0), out, block_col="block")
+    back = csv_files.read_csv_blocks(spark, out)
+    assert back.count() == 0 and back.columns == ["datetime", "pulse", "category", "ts_number", "block"]
