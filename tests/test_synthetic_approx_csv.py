@@ -136,6 +136,7 @@ def test_load_blocks_from_files(spark):
     csv_files.write_csv_blocks(df, root, one_file_per_block=True)
     rows = csv_files.load_blocks(spark, root, [1, 12]).collect()
     assert len(rows) == 5
+    assert csv_files.load_blocks(spark, root, [12, 1, 12]).count() == 7
     assert csv_files.load_blocks(spark, root, []).count() == 0
     with pytest.raises(Exception):
         csv_files.load_blocks(spark, root, [1, 77]).collect()
