@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm import jaccard, mixing, packing, quality, toxicity
+from pulseframe.llm import huffman, jaccard, mixing, packing, quality, toxicity
 from pulseframe.llm.subwords import tokenizer_path
+from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -54,3 +55,10 @@ def group_similar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return (jaccard.similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
             .select("doc_id", "n_shingles", "component_id"))
+
+
+def round_trip_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents as read back from Huffman-coded token files written for them."""
+    path = new_run_dir(spark, "token-files")
+    huffman.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER), path, END_ID)
+    return huffman.read_token_files(spark, path).drop("ids")
