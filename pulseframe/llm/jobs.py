@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm import huffman, jaccard, mixing, packing, quality, toxicity
+from pulseframe.llm import huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
 from pulseframe.llm.subwords import tokenizer_path
 from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
@@ -62,3 +62,16 @@ def round_trip_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token-files")
     huffman.write_token_files(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER), path, END_ID)
     return huffman.read_token_files(spark, path).drop("ids")
+
+
+def count_tokens(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens."""
+    documents = read_table(spark, tables_dir, "documents")
+    return (documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                             token_counts.token_count(F.col("text"), tokenizer_path(BYTE_TOKENIZER)).alias("n_tokens"))
+            .withColumn("over_limit", F.col("n_tokens") > limit))
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
