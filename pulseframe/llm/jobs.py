@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm import huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
+from pulseframe.llm import extraction, huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
 from pulseframe.llm.subwords import tokenizer_path
 from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
@@ -75,3 +75,9 @@ def count_tokens(spark: SparkSession, tables_dir: str, limit: int = 1024) -> Dat
 def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth embedding among all embeddings."""
     return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
