@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm import extraction, huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
+from pulseframe.llm import attention, extraction, huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
 from pulseframe.llm.subwords import tokenizer_path
 from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
@@ -81,3 +81,10 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return extraction.extract_articles(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of every document; fold 1 is held out."""
+    documents = read_table(spark, tables_dir, "documents")
+    scored = attention.score_documents(documents, fold(F.col("doc_id")) != 1, tokenizer_path(WORD_TOKENIZER), END_ID)
+    return scored.withColumn("held_out", fold(F.col("doc_id")) == 1)

@@ -14,6 +14,7 @@ import os
 import re
 
 import numpy as np
+import xxhash
 
 # Text is handled in slices of about this many characters, which bounds memory.
 SLICE_CHARS = 4_000_000
@@ -114,6 +115,7 @@ class SubwordEncoder:
         self.pool = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
+        self.hashes = np.empty(0, np.int64)
 
     def _learn(self) -> None:
         """Encode the words seen since the last call."""
@@ -136,24 +138,55 @@ class SubwordEncoder:
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(counts) - counts])
         self.counts = np.concatenate([self.counts, counts])
         self.pool = np.concatenate([self.pool, flat])
+        self.hashes = np.concatenate([self.hashes, np.fromiter(map(word_hash, fresh), np.uint64, len(fresh)).view(np.int64)])
         self.chars += sum(map(len, fresh))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in one array, and the texts' bounds in it (one more than texts)."""
-        if not self.by_word:
-            ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int64)
-            return np.fromiter((x for one in ids for x in one), np.uint32, int(bounds[-1])), bounds
+    def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words in one array, and how many each text has; two white spaces enclose an empty word."""
         if len(self.words) > CACHE_WORDS or self.chars > CACHE_CHARS:
             self._forget()
         look = self.words.__getitem__
-        rows = [list(map(look, text.replace("\n", " ").split(" "))) for text in texts]
+        rows = []
+        for text in texts:
+            for space in "\n\t\r\x0b\x0c":
+                if space in text:
+                    text = text.replace(space, " ")
+            rows.append(list(map(look, text.split(" "))))
         self._learn()
         sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-        numbers = np.fromiter((n for row in rows for n in row), np.int64, int(sizes.sum()))
+        return np.fromiter((n for row in rows for n in row), np.int64, int(sizes.sum())), sizes
+
+    def _gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in one array, and the words' bounds in it."""
         counts = self.counts[numbers]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        flat = np.repeat(self.starts[numbers] - ends + counts, counts) + np.arange(total)
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        flat = np.repeat(self.starts[numbers] - bounds[:-1], counts) + np.arange(bounds[-1])
         return self.pool[flat], bounds
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in one array, and the texts' bounds in it (one more than texts)."""
+        if not self.by_word:
+            ids = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)]).astype(np.int64)
+            return np.fromiter((x for one in ids for x in one), np.uint32, int(bounds[-1])), bounds
+        numbers, sizes = self._numbers(texts)
+        ids, bounds = self._gather(numbers)
+        return ids, bounds[np.concatenate([[0], np.cumsum(sizes)])]
+
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, the words' bounds in them, the texts' bounds in the words, and the words' 64-bit hashes.
+
+        Words are runs of anything but ASCII white space, hashed with A-Z
+        lower-cased.  Only for tokenizers whose pieces never span white space.
+        """
+        numbers, sizes = self._numbers(texts)
+        real = numbers != self.words[""]
+        self._learn()
+        cuts = np.concatenate([[0], np.cumsum(real)])[np.concatenate([[0], np.cumsum(sizes)])]
+        ids, bounds = self._gather(numbers[real])
+        return ids, bounds, cuts, self.hashes[numbers[real]]
+
+
+def word_hash(word: str) -> int:
+    """64-bit hash of a word with A-Z lower-cased."""
+    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass").lower())
