@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.llm.subwords import encoder, slices
+from pulseframe.llm.subwords import encoder, limit_batches, slices
 from pulseframe.storage import new_run_dir, write_and_reload
 
 # Training documents that the attention model is fitted on, at most about this many.
@@ -224,6 +224,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer: str, end_
     train_tokens, base_score (unigram) and score (attention), both log10.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     learned = documents.where(F.coalesce(training, F.lit(False)))
     model = fit_attention(learned, tokenizer, end_id)
     counts = write_and_reload(word_counts(learned), new_run_dir(spark, "word-counts"))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseframe.llm.subwords import limit_batches
 from pulseframe.storage import new_run_dir, write_and_reload
 
 # Hosts whose paths are broadcast (about 100 bytes each); more are joined by shuffle.
@@ -133,6 +134,8 @@ def host_of(url: Column) -> Column:
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """The pages with their main text in column text (replacing one of that name), without html."""
+    limit_batches(pages.sparkSession)
+
     @F.pandas_udf("struct<path string, score double>")
     def vote(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([best_container(blocks_of(t)) for t in texts], columns=["path", "score"])

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseframe.llm.subwords import encoder, slices
+from pulseframe.llm.subwords import encoder, limit_batches, slices
 from pulseframe.storage import new_run_dir
 
 MAX_BITS = 16
@@ -117,6 +117,7 @@ def decoding_table(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: int = 1) -> None:
     """Encode all documents and write them below `path` (tables `blocks` and `code`)."""
     spark = documents.sparkSession
+    limit_batches(spark)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part = encoder(tokenizer), TaskContext.get().partitionId()

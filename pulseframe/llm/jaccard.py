@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseframe.llm.components import connected_components
+from pulseframe.llm.subwords import limit_batches
 from pulseframe.storage import new_run_dir, write_and_reload
 
 # Counters of the frequency sketch (a power of two); 4 bytes each are sent to every executor.
@@ -236,6 +237,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     of the group; without shingles it is the document's own.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     members = write_and_reload(shingle_sets(documents, width, percent), new_run_dir(spark, "shingle-sets"))
     sets = (members.where("n_shingles > 0").groupBy("set_key")
             .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")))

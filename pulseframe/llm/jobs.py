@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseframe.llm import attention, extraction, huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
-from pulseframe.llm.subwords import tokenizer_path
+from pulseframe.llm.subwords import limit_batches, tokenizer_path
 from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
 
@@ -66,6 +66,7 @@ def round_trip_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens."""
+    limit_batches(spark)
     documents = read_table(spark, tables_dir, "documents")
     return (documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                              token_counts.token_count(F.col("text"), tokenizer_path(BYTE_TOKENIZER)).alias("n_tokens"))

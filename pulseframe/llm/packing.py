@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseframe.llm.subwords import encoder, slices
+from pulseframe.llm.subwords import encoder, limit_batches, slices
 from pulseframe.storage import new_run_dir, write_and_reload
 
 CAPACITY = 2048
@@ -160,6 +160,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, capaci
     most `capacity` tokens, without gaps.
     """
     spark = documents.sparkSession
+    limit_batches(spark)
     # The stored pieces keep their ranks if a task is repeated later.
     pieces = write_and_reload(cut_documents(documents, tokenizer, end_id, capacity, unit, with_ids),
                               new_run_dir(spark, "pieces"))

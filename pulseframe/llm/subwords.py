@@ -15,12 +15,15 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import SparkSession
 
 # Text is handled in slices of about this many characters, which bounds memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+# Rows of text that a Python worker holds at once.
+BATCH_ROWS = 1_000
 # Cached words are dropped beyond these bounds.
-CACHE_WORDS = 400_000
-CACHE_CHARS = 16_000_000
+CACHE_WORDS = 200_000
+CACHE_CHARS = 8_000_000
 # Longer words go to the tokenizers library, whose merges stay near-linear.
 LONG_WORD = 200
 
@@ -33,6 +36,11 @@ _WORD_END = "</w>"
 _encoders: dict[str, "SubwordEncoder"] = {}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of BATCH_ROWS, as the default batch of long texts takes too much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseframe.llm.subwords import limit_batches
+
 # Labelled documents that the model is fitted on, at most about this many.
 MAX_LABELLED = 20_000
 # Standard deviations by which a word's log-odds must differ from zero.
@@ -151,6 +153,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     the smallest hash of their id are used.  Without toxic or without clean
     examples the model finds nothing toxic.
     """
+    limit_batches(documents.sparkSession)
     labels = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     share = max_labelled / max(labels.count(), 1)
