@@ -148,7 +148,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
     # A bounded sample, without repeated vectors.
     sampled = (rows.where(F.pmod(F.col("same"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
                .dropDuplicates(["same"]).orderBy("same").select("v").toPandas()["v"])
-    sample = np.array(sampled.tolist(), float).reshape(len(sampled), -1)
+    sample = np.array(sampled.tolist(), float) if len(sampled) else np.zeros((0, 1))
     tree = Tree(sample)
     visits = calibrate(tree, sample, k, recall) if len(sample) > 1 else 1
 
