@@ -74,10 +74,11 @@ def classify_observations(spark: SparkSession, observations: DataFrame, output_d
     test = vectors.filter(~train_side)
     predictions = write_and_reload(model.predict_classes(fitted, test, labels), f"{out}/predictions")
     scored = predictions.withColumn("run_id", F.lit("test"))
-    pairs = evaluation.pair_counts(scored, dedupe=False).cache()
+    pairs = write_and_reload(evaluation.pair_counts(scored, dedupe=False), f"{out}/pair-counts")
     confusion = evaluation.confusion_matrix(scored)
-    named = evaluation.named_confusion_table(scored, classes=tuple(labels))
-    metrics = evaluation.summary_metrics(pairs, first_class=labels[0])
+    # The run's report is stored beside the model.
+    named = write_and_reload(evaluation.named_confusion_table(scored, classes=tuple(labels)), f"{out}/confusion")
+    metrics = write_and_reload(evaluation.summary_metrics(pairs, first_class=labels[0]), f"{out}/metrics")
     return ClassificationRun(features, labels, fitted, predictions, confusion, named, metrics, out)
 
 

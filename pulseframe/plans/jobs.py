@@ -336,7 +336,8 @@ def listed_block_count(spark: SparkSession, tables_dir: str) -> int:
 
 
 def synthetic_panel(spark: SparkSession, tables_dir: str, blocks: int | None = None,
-                    series_per_block: int = synthetic.PANEL_SERIES_PER_BLOCK, seed: int = 0) -> DataFrame:
+                    series_per_block: int = synthetic.PANEL_SERIES_PER_BLOCK, seed: int = 0,
+                    days: int = synthetic.PERIOD_DAYS) -> DataFrame:
     """A seeded panel generated from the class parameters table.
 
     By default it has as many blocks as the manifest lists, so a load test
@@ -344,7 +345,7 @@ def synthetic_panel(spark: SparkSession, tables_dir: str, blocks: int | None = N
     """
     params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
     n = blocks if blocks is not None else listed_block_count(spark, tables_dir)
-    return synthetic.synthetic_panel(spark, params, n, series_per_block, seed=seed)
+    return synthetic.synthetic_panel(spark, params, n, series_per_block, days, seed)
 
 
 # --- streaming ----------------------------------------------------------------------
@@ -415,11 +416,11 @@ def refresh_series_features(spark: SparkSession, tables_dir: str, loaded_after=N
 
 def synthetic_load_test_blocks(spark: SparkSession, tables_dir: str, blocks: int | None = None,
                                series_per_block: int = synthetic.PANEL_SERIES_PER_BLOCK, seed: int = 0,
-                               root: str | None = None) -> DataFrame:
+                               root: str | None = None, days: int = synthetic.PERIOD_DAYS) -> DataFrame:
     """Write a generated panel as one CSV file per block and load blocks 1..n back."""
     params = T.read_table(spark, tables_dir, T.CLASS_PARAMS)
     n = blocks if blocks is not None else listed_block_count(spark, tables_dir)
-    panel = synthetic.synthetic_panel(spark, params, n, series_per_block, seed=seed)
+    panel = synthetic.synthetic_panel(spark, params, n, series_per_block, days, seed)
     path = root or new_run_dir(spark, "synthetic_load_test_blocks")
     csv_files.write_csv_blocks(panel, path, one_file_per_block=True)
     return csv_files.load_blocks(spark, path, list(range(1, n + 1)))
