@@ -6,8 +6,9 @@ their own, the others share classes in which they keep their own share of the
 counts.  Long texts are scored in overlapping windows: each token once, with at
 least OVERLAP tokens before it where the text has them.
 
-A frequent word's probability is a mixture of what the attention model gives its
-ids and of the word's share of all training words.
+A word's probability is a mixture of three: the word's share of all training
+words, what the attention model gives its ids, and its share of the text's
+earlier words, as texts repeat their own.
 
 The model is fitted with NumPy, inside one Spark task, on a bounded sample of
 the training documents.  Beside it stands a smoothed unigram model over words,
@@ -39,14 +40,16 @@ SAMPLE = 4_000
 STEPS = 500
 BATCH = 192
 WIDTH = 24
-CLASSES = 128
-OWN_CLASS = 80
+CLASSES = 512
+OWN_CLASS = 448
 STRIDE = 32
 OVERLAP = 16
 # Word counts sent to every task (12 bytes each); rarer words are joined.
 FREQUENT_WORDS = 300_000
-# Share of a word's probability that its own frequency has, beside the attention model's.
-WORD_SHARE = 0.6
+# Part of a word's probability that comes from its share of the text's earlier words.
+REPEATED = 0.15
+# Of the rest, the part that comes from the attention model; the word's share of all training words has the remainder.
+SPELLED = 0.7
 
 
 class AttentionModel:
@@ -129,7 +132,7 @@ class AttentionModel:
         return {"ids": d_ids, "places": d_x.sum(0), "query": outer(last, d_q), "key": outer(x, d_k), "value": outer(x, d_v),
                 "own": outer(last, back), "seen": outer(seen, back), "out": outer(hidden, p), "bias": p.sum((0, 1))}
 
-    def token_logs(self, ids: np.ndarray, bounds: np.ndarray, batch: int = 512) -> np.ndarray:
+    def token_logs(self, ids: np.ndarray, bounds: np.ndarray, batch: int = 128) -> np.ndarray:
         """Natural log probability of every token; `ids` are the joined texts, each with its end token."""
         sizes = np.diff(bounds)
         windows_each = -(-sizes // STRIDE)
@@ -205,15 +208,29 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def earlier_shares(words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Every word's share of the words before it in its text, NaN for first words; `cuts` are the texts' bounds."""
+    places = np.arange(len(words))
+    text = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+    order = np.lexsort((words, text))
+    begins = np.ones(len(words), bool)
+    begins[1:] = (np.diff(words[order]) != 0) | (np.diff(text[order]) != 0)
+    earlier = np.empty(len(words))
+    earlier[order] = places - np.maximum.accumulate(np.where(begins, places, 0))
+    before = places - cuts[text]
+    return np.divide(earlier, before, out=np.full(len(words), np.nan), where=before > 0)
+
+
 def _mixed_logs(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, shares: np.ndarray,
-                end_id: int) -> np.ndarray:
-    """Log10 probability of every text, given its words' shares of all training words."""
+                repeated: np.ndarray, end_id: int) -> np.ndarray:
+    """Log10 probability of every text, given its words' shares of all training words and of the words before them."""
     texts = bounds[cuts]
     logs = model.token_logs(np.insert(ids, texts[1:], end_id), texts + np.arange(len(texts)))
     ends = texts[1:] + np.arange(len(texts) - 1)
     words = np.diff(np.concatenate([[0], np.cumsum(np.delete(logs, ends))])[bounds])
-    with np.errstate(divide="ignore"):
-        mixed = np.logaddexp(np.log(WORD_SHARE * shares), np.log(1 - WORD_SHARE) + words)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        mixed = np.logaddexp(np.log((1 - SPELLED) * shares), np.log(SPELLED) + words)
+        mixed = np.where(np.isnan(repeated), mixed, np.logaddexp(np.log(REPEATED * repeated), np.log(1 - REPEATED) + mixed))
     return (np.diff(np.concatenate([[0], np.cumsum(mixed)])[cuts]) + logs[ends]) / np.log(10)
 
 
@@ -255,7 +272,7 @@ def score_documents(documents: DataFrame, training: Column, tokenizer: str, end_
                 own = np.where(hit, n[at] if len(words) else 0, 0)
                 known = np.concatenate([[0], np.cumsum(hit)])[cuts]
                 base = np.concatenate([[0], np.cumsum(np.where(hit, np.log10((own + 0.5) / norm), 0))])[cuts]
-                scores = _mixed_logs(attention, ids, bounds, cuts, own / total, end_id)
+                scores = _mixed_logs(attention, ids, bounds, cuts, own / max(total, 1), earlier_shares(flat, cuts), end_id)
                 rare_cuts = cuts - known
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(b - a), pa.int64()), keys[a:b], pa.array(np.diff(cuts) + 1, pa.int64()),

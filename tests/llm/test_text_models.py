@@ -6,9 +6,10 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from pulseframe.llm.attention import score_documents
+from pulseframe.llm.attention import earlier_shares, score_documents
 from pulseframe.llm.subwords import tokenizer_path
 from pulseframe.llm.toxicity import ToxicityModel, fit_toxicity, passages, segments, toxicity_score
 from tests.llm.conftest import ODD_ROWS
@@ -60,6 +61,15 @@ def test_toxicity_without_examples(spark, documents):
     assert fit_toxicity(documents([]), none) == ToxicityModel()
 
 
+def test_shares_of_earlier_words_equal_counting():
+    draw = random.Random(3)
+    texts = [[draw.randint(-2, 2) for _ in range(n)] for n in (0, 1, 7, 0, 30)]
+    expected = [words[:i].count(w) / i if i else math.nan for words in texts for i, w in enumerate(words)]
+    got = earlier_shares(np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)]))
+    np.testing.assert_allclose(got, expected)
+    assert len(earlier_shares(np.empty(0, np.int64), np.array([0]))) == 0
+
+
 def test_language_scores_against_counted_words(spark, documents):
     rows = ODD_ROWS + [(10 + i, "the Cat sat on the mat" if i % 2 else "a dog\tran  off", "a") for i in range(20)]
     training = F.col("doc_id") % 3 != 1
