@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseframe.functions.columns import CLASSES
+from pulseframe.functions.columns import CLASSES, series_id
+from pulseframe.operators.features import clean_series_features
 
 
 def usable_predictions(predictions: DataFrame, label: str = "category",
@@ -162,17 +163,21 @@ def run_agreement(predictions: DataFrame, run_a: str = "baseline", run_b: str =
             .agg(F.count(F.lit(1)).alias("series")))
 
 
-def misclassified_series(predictions: DataFrame, features: DataFrame) -> DataFrame:
-    """Wrong predictions joined to the clean feature row of the series and its true class."""
+def misclassified_series(predictions: DataFrame, readings: DataFrame) -> DataFrame:
+    """Wrong predictions with the clean statistics of the series and its true class.
+
+    Readings of other series leave before cleaning, which works series by series.
+    """
     wrong = (usable_predictions(predictions)
              .filter(F.col("category") != F.col("prediction"))
              .withColumn("ts_number", F.trim("ts_number")))
-    feats = features.select("ts_number", "category", "n", "mean", "median")
+    asked = readings.join(wrong.select(F.col("ts_number").alias("_asked")),
+                          series_id("ts_number") == F.col("_asked"), "left_semi")
+    feats = clean_series_features(asked).select("ts_number", "category", "n", "mean", "median")
     return (wrong.join(feats, ["ts_number", "category"])
             .select("run_id", "ts_number", "category", "prediction", "probability", "n", "mean", "median"))
 
 
-
 # SQL of the same operators over a view named `predictions` (and
 # `readings` for misclassified_series), for cross-checking them on
 # another engine.

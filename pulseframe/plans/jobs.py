@@ -249,7 +249,7 @@ def run_agreement(spark: SparkSession, tables_dir: str, run_a: str = "baseline",
 
 def misclassified_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wrong predictions with the series' clean statistics."""
-    return evaluation.misclassified_series(_predictions(spark, tables_dir), _clean_features(spark, tables_dir))
+    return evaluation.misclassified_series(_predictions(spark, tables_dir), _readings(spark, tables_dir))
 
 
 # --- landed files and manifest -------------------------------------------------------
@@ -279,16 +279,19 @@ def quarantine_landing_records(spark: SparkSession, tables_dir: str) -> DataFram
     return landing.quarantine_landing_records(_landing(spark, tables_dir))
 
 
-def load_reading_blocks(spark: SparkSession, tables_dir: str, blocks: list[int] | None = None) -> DataFrame:
+def load_reading_blocks(spark: SparkSession, tables_dir: str, blocks: list[int] | None = None,
+                        root: str | None = None) -> DataFrame:
     """Typed rows of the listed blocks' landed files.
 
     Without a list it loads every landed file whose header is the declared
-    one; files that need matching by header name go through
-    ``ingest_landing_files`` instead.
+    one and writes the others, with their header status, as table
+    ``skipped_files`` below `root`; those need matching by header name and go
+    through ``ingest_landing_files``.
     """
     files = _landing(spark, tables_dir)
     if blocks is None:
-        files = files.filter(landing.first_line("body") == ",".join(landing.DECLARED_COLUMNS))
+        files, others = landing.files_by_header(files)
+        others.write.parquet(f"{root or new_run_dir(spark, 'load_reading_blocks')}/skipped_files")
     return landing.load_reading_blocks(files, blocks)
 
 
