@@ -10,9 +10,11 @@ A word's probability is a mixture of three: the word's share of all training
 words, what the attention model gives its ids, and its share of the text's
 earlier words, as texts repeat their own.
 
-The model is fitted with NumPy, inside one Spark task, on a bounded sample of
-the training documents.  Beside it stands a smoothed unigram model over words,
-whose counts cover all training documents.
+The model is fitted with NumPy on all training documents, in rounds: tasks
+start from the same weights, each learns from its own texts, and the results are
+averaged.  Tasks and rounds both grow with the square root of the text, whatever
+the cluster.  Beside it stands a smoothed unigram model over words, whose counts
+cover all training documents, too.
 
 Null and empty texts consist of the end token alone.  Repeated rows are scored
 alike.  Without training documents all ids are equally likely.
@@ -20,13 +22,16 @@ alike.  Without training documents all ids are equally likely.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
+from copy import deepcopy
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -35,8 +40,7 @@ from pyspark.sql import functions as F
 from pulseframe.llm.subwords import encoder, limit_batches, slices
 from pulseframe.storage import new_run_dir, write_and_reload
 
-# Training documents that the attention model is fitted on, at most about this many.
-SAMPLE = 4_000
+# Steps of a task between two averages, at least; little text is read several times for them.
 STEPS = 500
 BATCH = 192
 WIDTH = 24
@@ -44,6 +48,8 @@ CLASSES = 512
 OWN_CLASS = 448
 STRIDE = 32
 OVERLAP = 16
+# Characters that a task learns from in one round: about four a token.
+ROUND_CHARS = 4 * STEPS * BATCH * STRIDE
 # Word counts sent to every task (12 bytes each); rarer words are joined.
 FREQUENT_WORDS = 300_000
 # Part of a word's probability that comes from its share of the text's earlier words.
@@ -93,16 +99,23 @@ class AttentionModel:
         hidden = np.tanh(last @ w["own"] + seen @ w["seen"])
         return x, last, q, k, v, match, seen, hidden, hidden @ w["out"] + w["bias"]
 
-    def fit(self, stream: np.ndarray, begins: np.ndarray, steps: int = STEPS, rate: float = 0.01, seed: int = 12) -> None:
-        """Adam over random windows of the joined training texts; `begins` is each token's text start."""
+    def fit(self, stream: np.ndarray, begins: np.ndarray, steps: int = STEPS, rate: float = 0.01, seed: int = 12,
+            done: float = 0.0, part: float = 1.0) -> None:
+        """Adam over windows of the joined training texts; `begins` is each token's text start.
+
+        Every token is predicted once; random windows follow until there were `steps` steps.
+        The rate falls with the training done: `done` of it before this call, and `part` in it.
+        """
         random = np.random.default_rng(seed)
         first = {n: np.zeros_like(w) for n, w in self.weights.items()}
         second = {n: np.zeros_like(w) for n, w in self.weights.items()}
-        for step in range(1, steps + 1):
-            starts = random.integers(0, max(1, len(stream) - STRIDE), BATCH)
+        once = random.permutation(np.arange(0, len(stream), STRIDE))
+        steps = max(steps, -(-len(once) // BATCH))
+        again = random.integers(0, max(1, len(stream) - STRIDE), steps * BATCH - len(once))
+        for step, starts in enumerate(np.concatenate([once, again]).reshape(steps, BATCH), 1):
             windows, valid, targets, counted = cut_windows(stream, begins, starts, np.full(BATCH, len(stream)), self.end_id)
             grads = self._gradients(windows, valid, self.kind[targets], counted)
-            pace = rate * min(1, step / 20) * (1 - 0.9 * step / steps)
+            pace = rate * min(1, step / 20) * (1 - 0.9 * (done + part * step / steps))
             for name, g in grads.items():
                 first[name] += 0.1 * (g - first[name])
                 second[name] += 0.01 * (g * g - second[name])
@@ -177,23 +190,81 @@ def _joined(texts: list[str], tokenizer: str, end_id: int) -> tuple[np.ndarray,
     return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def fit_attention(documents: DataFrame, tokenizer: str, end_id: int = 1, sample: int = SAMPLE, steps: int = STEPS) -> AttentionModel:
-    """Fit the attention model on the documents with the smallest hashes of their ids."""
-    rows = documents.count()
-    share = min(1.0, sample / max(rows, 1))
-    chosen = documents.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("doc_id", "text")
+def token_ids(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Ids of every document with its end token, and a key that spreads the documents evenly."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch.column(0), [t or "" for t in batch.column(1).to_pylist()]
+            for a, b in slices(texts, 1_000_000):
+                ids, bounds = _joined(texts[a:b], tokenizer, end_id)
+                yield pa.RecordBatch.from_arrays(
+                    [keys[a:b], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))],
+                    names=["key", "ids"])
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = pd.concat([*batches, pd.DataFrame({"doc_id": [], "text": []})]).sort_values("doc_id", kind="stable")
-        ids, bounds = _joined([t or "" for t in found["text"]], tokenizer, end_id)
-        vocabulary = encoder(tokenizer).vocabulary
-        model = AttentionModel(vocabulary, np.bincount(ids, minlength=vocabulary).astype(float), end_id)
-        if len(ids):
-            model.fit(ids, np.repeat(bounds[:-1], np.diff(bounds)), steps)
-        yield pd.DataFrame({"model": [pickle.dumps(model)]})
+    return documents.select(F.xxhash64("doc_id", "text").alias("key"), "text").mapInArrow(encode, "key long, ids array<int>")
 
-    # One task, as the sample is bounded.
-    return pickle.loads(chosen.repartition(1).mapInPandas(train, "model binary").first()["model"])
+
+def first_model(encoded: DataFrame, tokenizer: str, end_id: int) -> AttentionModel:
+    """The model before its first step, with output classes by the counts of all ids."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(encoder(tokenizer).vocabulary, np.int64)
+        for batch in batches:
+            n += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(n))
+        seen = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], names=["id", "n"])
+
+    # One row per id of the vocabulary reaches the driver.
+    found = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(encoder(tokenizer).vocabulary)
+    counts[found["id"].to_numpy(np.int64)] = found["n"]
+    return AttentionModel(len(counts), counts, end_id)
+
+
+def average_weights(start: dict[str, np.ndarray], found: list[tuple[dict[str, np.ndarray], np.ndarray]]) -> dict[str, np.ndarray]:
+    """Mean weights of tasks by the tokens they read, given as counts by id; an id's vector counts by that id alone."""
+    out = {}
+    for name, before in start.items():
+        total, moved = 0.0, np.zeros(before.shape)
+        for weights, seen in found:
+            n = seen[:, None] if name == "ids" else seen.sum()
+            total, moved = total + n, moved + n * (weights[name] - before)
+        out[name] = (before + moved / np.maximum(total, 1)).astype(np.float32)
+    return out
+
+
+def fit_attention(documents: DataFrame, tokenizer: str, end_id: int = 1, steps: int = STEPS,
+                  round_chars: int = ROUND_CHARS) -> AttentionModel:
+    """Fit the attention model on all documents; a task learns from about `round_chars` characters in a round."""
+    spark = documents.sparkSession
+    chars = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+    units = max(1, chars // round_chars)
+    tasks = math.isqrt(units)
+    rounds = -(-units // tasks)
+    # One file for each task of each round, so that a round skips the others' files.
+    encoded = write_and_reload(
+        token_ids(documents, tokenizer, end_id).withColumn("unit", F.pmod("key", F.lit(rounds * tasks)).cast("int"))
+        .repartitionById(rounds * tasks, F.col("unit")), new_run_dir(spark, "token-ids"))
+    model = first_model(encoded, tokenizer, end_id)
+    for turn in range(rounds):
+        shared = spark.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = list(batches)
+            if not own:
+                return
+            texts = pa.Table.from_batches(own).sort_by("key")["ids"].combine_chunks()
+            ids, sizes = texts.flatten().to_numpy(), pc.list_value_length(texts).to_numpy()
+            attention = deepcopy(shared.value)  # the worker's next task may read it again
+            attention.fit(ids, np.repeat(np.cumsum(sizes) - sizes, sizes), steps, seed=12 + turn, done=turn / rounds, part=1 / rounds)
+            seen = np.bincount(ids, minlength=len(attention.kind))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((attention.weights, seen))], pa.binary())], names=["found"])
+
+        found = (encoded.where(F.col("unit").between(turn * tasks, (turn + 1) * tasks - 1))
+                 .repartitionById(tasks, F.col("unit") % tasks).select("key", "ids")
+                 .mapInArrow(learn, "found binary").collect())  # one row per task
+        model.weights = average_weights(model.weights, [pickle.loads(r["found"]) for r in found])
+        shared.destroy()
+    return model
 
 
 def word_counts(documents: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from pulseframe.llm.attention import earlier_shares, score_documents
-from pulseframe.llm.subwords import tokenizer_path
+from pulseframe.llm.attention import AttentionModel, earlier_shares, fit_attention, score_documents
+from pulseframe.llm.subwords import encoder, tokenizer_path
 from pulseframe.llm.toxicity import ToxicityModel, fit_toxicity, passages, segments, toxicity_score
 from tests.llm.conftest import ODD_ROWS
 
@@ -70,6 +70,19 @@ def test_shares_of_earlier_words_equal_counting():
     assert len(earlier_shares(np.empty(0, np.int64), np.array([0]))) == 0
 
 
+def test_attention_learns_from_every_document(documents):
+    rows = [(i, f"number {i}", "a") for i in range(6000)]
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    # Rounds of a fifth of the text each, so that several tasks' weights are averaged.
+    model = fit_attention(documents(rows), tokenizer, steps=1, round_chars=sum(len(t) for _, t, _ in rows) // 5)
+    ids = np.append(encoder(tokenizer).encode([t for _, t, _ in rows])[0], [1] * len(rows))
+    counts = np.bincount(ids, minlength=encoder(tokenizer).vocabulary).astype(float)
+    start = AttentionModel(len(counts), counts, 1)
+    np.testing.assert_array_equal(model.inside, start.inside)
+    moved = (model.weights["ids"] != start.weights["ids"]).any(1)
+    np.testing.assert_array_equal(moved, counts > 0)
+
+
 def test_language_scores_against_counted_words(spark, documents):
     rows = ODD_ROWS + [(10 + i, "the Cat sat on the mat" if i % 2 else "a dog\tran  off", "a") for i in range(20)]
     training = F.col("doc_id") % 3 != 1
