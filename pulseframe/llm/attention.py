@@ -292,17 +292,28 @@ def earlier_shares(words: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.divide(earlier, before, out=np.full(len(words), np.nan), where=before > 0)
 
 
-def _mixed_logs(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, shares: np.ndarray,
-                repeated: np.ndarray, end_id: int) -> np.ndarray:
-    """Log10 probability of every text, given its words' shares of all training words and of the words before them."""
+def _spelled_logs(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray,
+                  end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability that the attention model gives every word, and every text's end."""
     texts = bounds[cuts]
     logs = model.token_logs(np.insert(ids, texts[1:], end_id), texts + np.arange(len(texts)))
     ends = texts[1:] + np.arange(len(texts) - 1)
-    words = np.diff(np.concatenate([[0], np.cumsum(np.delete(logs, ends))])[bounds])
+    return np.diff(np.concatenate([[0], np.cumsum(np.delete(logs, ends))])[bounds]), logs[ends]
+
+
+def _mixed_logs(spelled: np.ndarray, shares: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Natural log probability of every word, given its shares of all training words and of the words before it."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        mixed = np.logaddexp(np.log((1 - SPELLED) * shares), np.log(SPELLED) + words)
-        mixed = np.where(np.isnan(repeated), mixed, np.logaddexp(np.log(REPEATED * repeated), np.log(1 - REPEATED) + mixed))
-    return (np.diff(np.concatenate([[0], np.cumsum(mixed)])[cuts]) + logs[ends]) / np.log(10)
+        mixed = np.logaddexp(np.log((1 - SPELLED) * shares), np.log(SPELLED) + spelled)
+        return np.where(np.isnan(repeated), mixed, np.logaddexp(np.log(REPEATED * repeated), np.log(1 - REPEATED) + mixed))
+
+
+def mixed_log(spelled: Column, share: Column, repeated: Column) -> Column:
+    """The same for one word in Spark SQL; `repeated` is null for first words."""
+    rest = F.when(repeated.isNull(), 1.0).otherwise(1 - REPEATED)
+    attention = spelled + F.log(SPELLED * rest)
+    counted = F.log(F.coalesce(REPEATED * repeated, F.lit(0.0)) + (1 - SPELLED) * rest * share)  # null for log 0
+    return F.coalesce(F.greatest(attention, counted) + F.log1p(F.exp(-F.abs(attention - counted))), attention)
 
 
 def score_documents(documents: DataFrame, training: Column, tokenizer: str, end_id: int = 1) -> DataFrame:
@@ -329,7 +340,8 @@ def score_documents(documents: DataFrame, training: Column, tokenizer: str, end_
         least = r["power"]
     frequent = counts.where(F.col("n") >= F.lit(2.0 ** least)).orderBy("word").toPandas()  # at most FREQUENT_WORDS rows
     shared = spark.sparkContext.broadcast((model, frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(float)))
-    schema = "row long, doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
+    schema = "row long, doc_id long, n_tokens long, known long, base double, score double, " \
+             "rare array<struct<word: long, spelled: double, repeated: double>>"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attention, words, n = shared.value
@@ -343,23 +355,34 @@ def score_documents(documents: DataFrame, training: Column, tokenizer: str, end_
                 own = np.where(hit, n[at] if len(words) else 0, 0)
                 known = np.concatenate([[0], np.cumsum(hit)])[cuts]
                 base = np.concatenate([[0], np.cumsum(np.where(hit, np.log10((own + 0.5) / norm), 0))])[cuts]
-                scores = _mixed_logs(attention, ids, bounds, cuts, own / max(total, 1), earlier_shares(flat, cuts), end_id)
+                spelled, last = _spelled_logs(attention, ids, bounds, cuts, end_id)
+                repeated = earlier_shares(flat, cuts)
+                mixed = np.where(hit, _mixed_logs(spelled, own / max(total, 1), repeated), 0)
+                scores = (np.diff(np.concatenate([[0], np.cumsum(mixed)])[cuts]) + last) / np.log(10)
+                # The others' parts are mixed when their counts are joined.
                 rare_cuts = cuts - known
+                rare = pa.StructArray.from_arrays(
+                    [pa.array(flat[~hit], pa.int64()), pa.array(spelled[~hit]), pa.array(repeated[~hit], from_pandas=True)],
+                    names=["word", "spelled", "repeated"])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row + np.arange(b - a), pa.int64()), keys[a:b], pa.array(np.diff(cuts) + 1, pa.int64()),
                      pa.array(np.diff(known), pa.int64()), pa.array(np.diff(base)), pa.array(scores),
-                     pa.ListArray.from_arrays(pa.array(rare_cuts, pa.int32()), pa.array(flat[~hit], pa.int64()))],
+                     pa.ListArray.from_arrays(pa.array(rare_cuts, pa.int32()), rare)],
                     names=["row", "doc_id", "n_tokens", "known", "base", "score", "rare"])
                 row += b - a
 
     scored = write_and_reload(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema),
                               new_run_dir(spark, "scores"))
-    rare = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    n = F.coalesce("n", F.lit(0))
+    mixed = F.aggregate("uses", F.lit(0.0), lambda so_far, use: so_far + mixed_log(use["spelled"], n / max(total, 1), use["repeated"]))
+    rare = (scored.select("row", F.explode("rare").alias("use")).groupBy("row", "use.word").agg(F.collect_list("use").alias("uses"))
             .join(counts.where(F.col("n") < F.lit(2.0 ** least)), "word", "left")
-            .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known"),
-                                F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("rare_base")))
+            .groupBy("row").agg(F.sum(F.when(F.col("n").isNotNull(), F.size("uses"))).alias("rare_known"),
+                                F.sum(F.size("uses") * F.log10((n + 0.5) / norm)).alias("rare_base"),
+                                F.sum(mixed / math.log(10)).alias("rare_score")))
     end = F.log10(F.lit((ends + 0.5) / norm))
     return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + end).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + end).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from pulseframe.llm import attention
 from pulseframe.llm.attention import AttentionModel, earlier_shares, fit_attention, score_documents
 from pulseframe.llm.subwords import encoder, tokenizer_path
 from pulseframe.llm.toxicity import ToxicityModel, fit_toxicity, passages, segments, toxicity_score
@@ -83,6 +84,22 @@ def test_attention_learns_from_every_document(documents):
     np.testing.assert_array_equal(moved, counts > 0)
 
 
+def test_rare_words_score_like_frequent_ones(documents, monkeypatch):
+    # An unfitted model will do, as only the mixture with the word counts is compared.
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    model = AttentionModel(encoder(tokenizer).vocabulary, np.zeros(encoder(tokenizer).vocabulary), 1)
+    monkeypatch.setattr(attention, "fit_attention", lambda *_: model)
+    rows = ODD_ROWS + [(10 + i, f"the cat number {i % 7} saw the cat and the dog {i}", "a") for i in range(40)]
+
+    def scores():
+        found = score_documents(documents(rows), F.col("doc_id") % 3 != 1, tokenizer).collect()
+        return sorted((r.doc_id or -1, r.n_tokens, r.n_known, r.base_score, r.score) for r in found)
+
+    all_sent = scores()
+    monkeypatch.setattr(attention, "FREQUENT_WORDS", 3)
+    np.testing.assert_allclose(scores(), all_sent, rtol=1e-9)
+
+
 def test_language_scores_against_counted_words(spark, documents):
     rows = ODD_ROWS + [(10 + i, "the Cat sat on the mat" if i % 2 else "a dog\tran  off", "a") for i in range(20)]
     training = F.col("doc_id") % 3 != 1
