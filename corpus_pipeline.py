@@ -15,7 +15,7 @@ from pulseframe.llm.jaccard import one_per_group
 from pulseframe.llm.jobs import END_ID, WORD_TOKENIZER
 from pulseframe.llm.mixing import mixed_documents
 from pulseframe.llm.packing import pack_documents
-from pulseframe.llm.quality import quality_measures
+from pulseframe.llm.quality import clean_text, quality_measures
 from pulseframe.llm.subwords import tokenizer_path
 from pulseframe.llm.toxicity import fit_toxicity, toxicity_score
 from pulseframe.storage import new_run_dir, write_and_reload
@@ -29,8 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the line-first quality rules."""
-    return quality_measures(docs).where("kept").select(*docs.columns)
+    """Documents that pass the line-first quality rules, without their failed lines."""
+    kept = quality_measures(docs).where("kept").select(*docs.columns).withColumn("text", clean_text(F.col("text")))
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_stages_keep_the_columns_and_pack_every_survivor(spark):
         assert docs.count() > 0
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
+
+
+def test_quality_stage_removes_failed_lines(spark, documents):
+    prose = "\n".join(" ".join(f"word{i}x{k}" for k in range(12)) + "." for i in range(6))
+    table = documents([(1, prose + "\nHome | News | About | Contact", "a"), (2, prose, "b"), (3, None, "b")])
+    got = corpus_pipeline.keep_quality(spark, table, "").orderBy("doc_id")
+    assert got.schema == table.schema
+    assert [tuple(r) for r in got.collect()] == [(i, prose, "en", s, len(prose), 9.0, "large") for i, s in ((1, "a"), (2, "b"))]
