@@ -1,7 +1,7 @@
 """Main text of web pages by consensus paths per host.
 
-Each page's containers are scored by the running text they hold, and the page
-votes for the best one's path of tags and classes, with numbers left out so that
+Each page votes for the smallest container that holds nearly all of its running
+text, by the container's path of tags and classes, with numbers left out so that
 pages of one template agree.  The path with the most votes wins its host, and
 all pages of the host are extracted again along it.  A page without that path
 falls back on its own best container.
@@ -42,6 +42,8 @@ FURNITURE_NAMES = re.compile(
     r"nav(?:bar)?|menu|breadcrumbs?|sidebar|widget|footer|masthead|comments?|comment-\w+|replies|disqus|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|skip)(?:$|[\s_-])", re.I)
 LINK_COST = 3
+# Share of a page's running text that its container holds at least.
+NEARLY_ALL = 0.95
 
 _markup = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<skip>{SKIPPED})\b[^>]*>.*?(?:</(?P=skip)\s*>|$)"
@@ -98,23 +100,32 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, int, str]]:
 
 
 def best_container(blocks: list[tuple[str, bool, int, str]]) -> tuple[str, float]:
-    """Path of the container with the most running text, and how much it holds.
+    """Path of the smallest container with nearly all running text, and how much it holds.
 
-    Text counts for its container and half for the next one out.  Within an
-    article or main element, that element is the container.
+    An article or main element that holds at least half of it is the container,
+    whatever stands beside it.
     """
-    scores: dict[str, float] = {}
+    direct: dict[str, float] = {}
+    marked: dict[str, float] = {}
     for path, furniture, linked, text in blocks:
         value = len(text) - LINK_COST * linked
         if furniture or value <= 0:
             continue
-        inner = re.match(r".*?/(?:article|main)(?:\.[^/]*)?(?=/|$)", path)
-        path = inner[0] if inner else path
-        scores[path] = scores.get(path, 0) + value
-        if not inner and path.count("/") > 1:
-            outer = path.rpartition("/")[0]
-            scores[outer] = scores.get(outer, 0) + value / 2
-    return max(scores.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+        if inner := re.match(r".*?/(?:article|main)(?:\.[^/]*)?(?=/|$)", path):
+            path = inner[0]
+            marked[path] = marked.get(path, 0) + value
+        direct[path] = direct.get(path, 0) + value
+    total = float(sum(direct.values()))
+    best = max(marked.items(), key=lambda x: (x[1], x[0]), default=("", 0.0))
+    if marked and 2 * best[1] >= total:
+        return best
+    held = {"": total}
+    for path, value in direct.items():
+        while path:
+            held[path] = held.get(path, 0) + value
+            path = path.rpartition("/")[0]
+    # Only containers within each other can hold nearly all, so the longest path is the smallest.
+    return max(((p, v) for p, v in held.items() if v >= NEARLY_ALL * total), key=lambda x: len(x[0]))
 
 
 def article_text(page: str | None, path: str | None) -> str:
