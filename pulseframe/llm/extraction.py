@@ -2,9 +2,10 @@
 
 Each page votes for the smallest container that holds nearly all of its running
 text, by the container's path of tags and classes, with numbers left out so that
-pages of one template agree.  The path with the most votes wins its host, and
-all pages of the host are extracted again along it.  A page without that path
-falls back on its own best container.
+pages of one template agree.  Every path with enough of its host's votes wins, as
+a host can have several templates, and each page is extracted again along the
+winning path that holds most of its running text.  A page of which all of them
+hold much less than its own best container is extracted by that one.
 
 A null page has an empty text, as has a page without running text.  Pages
 without a host vote together.  Repeated rows vote and are extracted as rows of
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from pulseframe.llm.subwords import limit_batches
 from pulseframe.storage import new_run_dir, write_and_reload
 
-# Hosts whose paths are broadcast (about 100 bytes each); more are joined by shuffle.
-BROADCAST_HOSTS = 200_000
+# Winning paths that are broadcast (about 100 bytes each); more are joined by shuffle.
+BROADCAST_PATHS = 200_000
+# Share of its host's votes that a path needs, so that at most 20 win.
+WINNING = 0.05
 
 # Elements that end a block of text.
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -44,6 +47,8 @@ FURNITURE_NAMES = re.compile(
 LINK_COST = 3
 # Share of a page's running text that its container holds at least.
 NEARLY_ALL = 0.95
+# A winning path that holds less than this share of what the page's own container holds is not used.
+MUCH_LESS = 0.8
 
 _markup = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<skip>{SKIPPED})\b[^>]*>.*?(?:</(?P=skip)\s*>|$)"
@@ -128,14 +133,23 @@ def best_container(blocks: list[tuple[str, bool, int, str]]) -> tuple[str, float
     return max(((p, v) for p, v in held.items() if v >= NEARLY_ALL * total), key=lambda x: len(x[0]))
 
 
-def article_text(page: str | None, path: str | None) -> str:
-    """Blocks below a container path, one per line; of the page's own best container if it has no such path."""
+def article_text(page: str | None, paths: list[str] | None) -> str:
+    """Blocks below one of the container paths, one per line; of the page's own best container if none holds its text."""
     blocks = blocks_of(page)
 
-    def below(root: str) -> list[str]:
-        return [t for p, furniture, _, t in blocks if not furniture and (p == root or p.startswith(root + "/"))]
+    def below(root: str) -> list[tuple[str, int]]:
+        return [(t, linked) for p, furniture, linked, t in blocks if not furniture and (p == root or p.startswith(root + "/"))]
 
-    return "\n".join((below(path) if path else []) or below(best_container(blocks)[0]))
+    def held(root: str) -> float:
+        return sum(max(0, len(text) - LINK_COST * linked) for text, linked in below(root))
+
+    root, own = best_container(blocks)
+    found = {path: held(path) for path in (paths if paths is not None else [])}
+    most = max(found.values(), default=0)
+    if most > 0 and most >= MUCH_LESS * own:
+        # Of containers that hold about as much, the smallest.
+        root = max((p for p, v in found.items() if v >= NEARLY_ALL * most), key=lambda p: (p.count("/"), found[p], p))
+    return "\n".join(text for text, _ in below(root))
 
 
 def host_of(url: Column) -> Column:
@@ -155,11 +169,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     def extract(texts: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([article_text(t, p) for t, p in zip(texts, paths)], dtype=object)
 
-    votes = (pages.select(host_of(F.col("url")).alias("host"), vote("html").alias("v")).where("v.score > 0")
-             .groupBy("host", "v.path").agg(F.count("*").alias("pages"), F.sum("v.score").alias("score")))
-    winners = votes.groupBy("host").agg(F.max(F.struct("pages", "score", "path"))["path"].alias("_path"))
-    winners = write_and_reload(winners.withColumnRenamed("host", "_host"), new_run_dir(pages.sparkSession, "host-paths"))
-    small = winners.count() <= BROADCAST_HOSTS
+    votes = (pages.select(host_of(F.col("url")).alias("_host"), vote("html").alias("v")).where("v.score > 0")
+             .groupBy("_host", "v.path").agg(F.count("*").alias("pages")))
+    votes = write_and_reload(votes, new_run_dir(pages.sparkSession, "path-votes"))
+    enough = votes.groupBy("_host").agg((WINNING * F.sum("pages")).alias("enough"))
+    winners = (votes.join(enough, "_host").where(F.col("pages") >= F.col("enough"))
+               .groupBy("_host").agg(F.collect_list("path").alias("_paths")))
+    winners = write_and_reload(winners, new_run_dir(pages.sparkSession, "host-paths"))
+    small = (winners.agg(F.sum(F.size("_paths"))).first()[0] or 0) <= BROADCAST_PATHS
     return (pages.withColumn("_host", host_of(F.col("url")))
             .join(F.broadcast(winners) if small else winners, "_host", "left")
-            .withColumn("text", extract("html", "_path")).drop("html", "_host", "_path"))
+            .withColumn("text", extract("html", "_paths")).drop("html", "_host", "_paths"))
