@@ -30,7 +30,7 @@ WINDOW = 8
 # Share of a document's characters that its failed lines may hold.
 MAX_REMOVED = 0.40
 
-# A line fails with more than one menu separator in this many characters,
+# A line fails with two menu separators or more, if there is more than one in this many characters,
 SEPARATOR_EVERY = 40
 # with more than one symbol in this many characters,
 SYMBOL_EVERY = 20
@@ -42,6 +42,8 @@ FRAGMENT_CHARS = 20
 NOTICES = ["accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
            "all rights reserved", "enable javascript", "sign in to continue", "subscribe to our newsletter"]
 NOTICE_CHARS = 200
+# A bullet that starts a line marks a list item and separates nothing.
+BULLET = r"^\s*+•"
 CLOSING = r"[.!?:;…\"')\]»”]\s*$"
 
 
@@ -102,7 +104,10 @@ def failed_line(line: Column) -> Column:
         # The pattern test is cheap and spares clean lines the count.
         return line.rlike(f"[{characters}]") & (every * count_of(line, characters) > F.length(line))
 
-    return (crowded(SEPARATORS, SEPARATOR_EVERY)
+    separators = count_of(line, SEPARATORS) - line.rlike(BULLET).cast("int")
+    menu = (line.rlike(f"[{SEPARATORS}][^{SEPARATORS}]*[{SEPARATORS}]") & (separators >= 2)
+            & (SEPARATOR_EVERY * separators > F.length(line)))
+    return (menu
             | crowded(SYMBOLS, SYMBOL_EVERY)
             | (crowded("!", SHOUT_EVERY) & (F.upper(line) == line))
             | ((F.length(line) < FRAGMENT_CHARS) & ~line.rlike(CLOSING))

@@ -47,6 +47,14 @@ def test_line_rules(documents):
     assert {r.x for r in table.select(clean_text(F.col("text")).alias("x")).collect()} == {prose, ""}
 
 
+def test_lists_are_no_menus(documents):
+    recipe = "\n".join(f"• {i} cups of plain flour{i}." for i in range(1, 9))
+    table = documents([(1, recipe, "a"), (2, "• Home • News • Sport", "a"), (3, "salt | pepper, as you like.", "a")])
+    assert [r.kept for r in quality_measures(table).where("doc_id = 1").collect()] == [True]
+    assert {r.doc_id: r.x for r in table.select("doc_id", clean_text(F.col("text")).alias("x")).collect()} == {
+        1: recipe, 2: "", 3: "salt | pepper, as you like."}
+
+
 def test_mix_meets_targets(documents):
     draw = random.Random(5)
     rows = ODD_ROWS + [(100 + i, "w " * draw.randint(1, 30), draw.choice("abcde")) for i in range(400)]
