@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of training sequences of at most 2,048 tokens."""
-    return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID)
+    """Pieces of training sequences of at most 2,048 tokens, with their token ids."""
+    return pack_documents(docs, tokenizer_path(WORD_TOKENIZER), END_ID, with_ids=True)
 
 
 STAGES = [

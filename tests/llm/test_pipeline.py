@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import corpus_pipeline
 from pulseframe.tables import read_table
@@ -17,8 +18,9 @@ def test_stages_keep_the_columns_and_pack_every_survivor(spark):
         assert kept.columns == columns
         docs = spark.createDataFrame(kept.collect(), kept.schema)
         assert docs.count() > 0
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in docs.collect()}
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in docs.collect()}
+    assert all(r.ids and zlib.crc32(r.ids) == r.ids_crc32 for r in packed)
 
 
 def test_quality_stage_removes_failed_lines(spark, documents):
