@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample and every vector is filed under one of
 its leaves.  A query walks the tree best bin first: a priority queue always
 opens the node whose centre has the largest inner product with the query.  How
 many leaves a query visits is calibrated: visits widen until queries of the
-sample find the wanted share of their true neighbours.  Leaves are then searched
+sample find the wanted share of their true neighbours.  A query whose leaves hold
+too few vectors goes on until there are enough.  Leaves are then searched
 exactly, in parts of bounded size.
 
 Vectors that are null, all zero, of another length than most, or that hold a
@@ -100,13 +101,14 @@ class Tree:
             waiting += [(c, own[nearest == i]) for i, c in enumerate(below) if (nearest == i).any()]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first leaves of a best-bin-first walk."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, query: np.ndarray, leaves: int, stored: np.ndarray | None = None, wanted: int = 0) -> list[int]:
+        """The first leaves of a best-bin-first walk; more if they hold fewer than `wanted` of the vectors `stored` by leaf."""
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < wanted):
             _, node = heapq.heappop(queue)
             if self.leaf[node] >= 0:
                 found.append(self.leaf[node])
+                held += stored[self.leaf[node]] if stored is not None else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (-float(query @ self.centres[child]), child))
         return found
@@ -158,13 +160,17 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, recall:
 
     @F.pandas_udf("array<long>")
     def leaves_for(v: pd.Series) -> pd.Series:
-        return pd.Series([tree.visit(np.asarray(q, float), visits) for q in v])
+        return pd.Series([tree.visit(np.asarray(q, float), visits, stored_in, k + 1) for q in v])
 
     smallest = Window.partitionBy("same").orderBy("vec_id")
     filed = (rows.withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
              .select("vec_id", "v", leaf_of("v").alias("leaf")))
+    filed = write_and_reload(filed, new_run_dir(spark, "filed"))
+    stored_in = np.zeros(tree.leaves, np.int64)
+    for r in filed.groupBy("leaf").count().collect():  # one row per leaf
+        stored_in[r["leaf"]] = r["count"]
     asked = rows.where("asks").groupBy("same").agg(F.first("v").alias("v")).withColumn("leaf", F.explode(leaves_for("v")))
-    filed, asked = (write_and_reload(x, new_run_dir(spark, n)) for x, n in ((filed, "filed"), (asked, "asked")))
+    asked = write_and_reload(asked, new_run_dir(spark, "asked"))
 
     # Large leaves and many queries are cut into parts that meet one by one.
     sizes = (filed.groupBy("leaf").agg(F.ceil(F.count("*") / PART).alias("parts"))
