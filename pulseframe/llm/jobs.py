@@ -1,6 +1,6 @@
 """Runnable jobs: each applies one operator to a folder of tables and returns its result per row.
 
-The tables are documents (doc_id, text, source), labels (doc_id, toxic), pages
+The tables are documents (doc_id, text, lang, source), labels (doc_id, quality, toxic), pages
 (page_id, url, html) and embeddings (vec_id, embedding).  Tokenizer files come
 from the folder in environment variable TOKENIZER_DIR.
 """
@@ -10,14 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseframe.llm import attention, extraction, huffman, jaccard, mixing, neighbours, packing, quality, token_counts, toxicity
+from pulseframe.llm import (
+    attention, extraction, filter_audit, huffman, jaccard, mixing, neighbours, packing, phrases, quality, token_counts, toxicity,
+)
 from pulseframe.llm.subwords import limit_batches, tokenizer_path
+from pulseframe.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
 from pulseframe.storage import new_run_dir
 from pulseframe.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
+# Hosts and paths that are blocked or allowed whatever their pages look like; the longest fitting rule holds.
+URL_RULES = [UrlRule(BLOCK, "net"), UrlRule(ALLOW, "example.net", "/en/"), UrlRule(BLOCK, "example.com", "/de/"),
+             UrlRule(ALLOW, "org", "/fr/")]
 
 
 def fold(key: Column) -> Column:
@@ -89,3 +95,18 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     scored = attention.score_documents(documents, fold(F.col("doc_id")) != 1, tokenizer_path(WORD_TOKENIZER), END_ID)
     return scored.withColumn("held_out", fold(F.col("doc_id")) == 1)
+
+
+def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict on the URL of every web page, by rules and learnt path templates."""
+    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best phrases of every language."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def audit_filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes, in every order, per language."""
+    return filter_audit.audit_filters(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
