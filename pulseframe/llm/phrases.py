@@ -29,6 +29,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -218,10 +219,8 @@ def frequent_pairs(documents: DataFrame, known: list[FrequentPhrases], min_count
             for longer in levels.value[1:]:
                 both = (keys[:-1] != 0) & (keys[1:] != 0)
                 keys = longer.keep(joined_keys(keys[:-1], keys[1:]) * both)
-            left, right, n = count_pairs(keys, levels.value[-1])
-            columns = [joined_keys(left, right), left, right]
-            return pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n.astype(np.int64))],
-                                              names=["key", "left", "right", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(column.view(np.int64)) for column in count_pairs(keys, levels.value[-1])],
+                                              names=["left", "right", "n"])
 
         words: dict[str, WordKeys] = {}
         gathered, size = [np.zeros(1, np.uint64)], 0
@@ -238,8 +237,14 @@ def frequent_pairs(documents: DataFrame, known: list[FrequentPhrases], min_count
                     gathered, size = [np.zeros(1, np.uint64)], 0
         yield rows()
 
-    return (_texts(documents).mapInArrow(count, "key long, left long, right long, n long")
-            .groupBy("key", "left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    @F.pandas_udf("long")
+    def key(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(joined_keys(*(side.to_numpy(np.int64).view(np.uint64) for side in (left, right))).view(np.int64))
+
+    # Only frequent pairs need a key of their own, so it is not sent along with the counts.
+    return (_texts(documents).mapInArrow(count, "left long, right long, n long")
+            .groupBy("left", "right").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .select(key("left", "right").alias("key"), "left", "right", "n"))
 
 
 def mine_phrases(documents: DataFrame, top: int = TOP_PHRASES, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
