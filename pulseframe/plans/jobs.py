@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pulseframe import tables as T
 from pulseframe.functions.columns import in_train_split
 from pulseframe.operators import (
-    approx, cleaning, evaluation, features, manifest, model, quality, synthetic, upsert,
+    approx, cleaning, drift, evaluation, features, manifest, model, panel, quality, synthetic, upsert,
 )
-from pulseframe.plans import refresh
+from pulseframe.plans import benchmark, refresh, scoring
 from pulseframe.plans.classify import classify_observations, fitted_coefficients
 from pulseframe.sources import csv_files, landing
 from pulseframe.storage import new_run_dir, write_and_reload
@@ -98,6 +98,11 @@ def upsert_daily_readings(spark: SparkSession, tables_dir: str, target: str | No
     return upsert.merge_into(spark, _readings(spark, tables_dir), path)
 
 
+def complete_daily_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One reading per series and day of the period, gaps filled from the nearest day."""
+    return panel.complete_daily_panel(_readings(spark, tables_dir))
+
+
 # --- observation table: reports ----------------------------------------------------
 
 def series_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,6 +205,31 @@ def classify_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify_observations(spark, _readings(spark, tables_dir)).predictions
 
 
+def split_series_random(spark: SparkSession, tables_dir: str, seed: int = model.SPLIT_SEED) -> DataFrame:
+    """Random 70/30 split of the stored clean feature rows, next to the side of the keyed split."""
+    stored = write_and_reload(_clean_features(spark, tables_dir), new_run_dir(spark, "split_series_random"))
+    keyed = F.when(F.coalesce(in_train_split("ts_number"), F.lit(False)), "train").otherwise("test")
+    return model.split_at_random(stored, seed=seed).select("ts_number", "category", "split", keyed.alias("keyed_split"))
+
+
+def benchmark_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refitted classifier, the given models and a majority guess on the same held-out series."""
+    return benchmark.benchmark_models(spark, _clean_features(spark, tables_dir), T.read_table(spark, tables_dir, T.COEFFICIENTS))
+
+
+def model_drift_report(spark: SparkSession, tables_dir: str, baseline: drift.LoadWindow = drift.BEFORE,
+                       current: drift.LoadWindow = drift.SINCE) -> DataFrame:
+    """Shift of each class's statistics between two load windows, and of the given models' margins."""
+    return drift.model_drift_report(_readings(spark, tables_dir), T.read_table(spark, tables_dir, T.COEFFICIENTS), baseline, current)
+
+
+def score_landed_series(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Classes of the series in landed files, by a model trained on the loaded readings and saved below `root`."""
+    base = root or new_run_dir(spark, "score_landed_series")
+    scoring.save_classifier(write_and_reload(_clean_features(spark, tables_dir), f"{base}/features"), base)
+    return scoring.score_series(spark, scoring.landed_series_features(_landing(spark, tables_dir)), base)
+
+
 def _scorable_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_features(spark, tables_dir).filter(F.col("std").isNotNull())
 
@@ -280,21 +310,26 @@ def quarantine_landing_records(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def load_reading_blocks(spark: SparkSession, tables_dir: str, blocks: list[int] | None = None,
-                        root: str | None = None) -> DataFrame:
-    """Typed rows of the listed blocks' landed files.
+                        skip_other_headers: bool = False, root: str | None = None) -> DataFrame:
+    """Typed rows of the listed blocks' landed files, by default of all.
 
-    Without a list it loads every landed file whose header is the declared
-    one and writes the others, with their header status, as table
-    ``skipped_files`` below `root`; those need matching by header name and go
-    through ``ingest_landing_files``.
+    A file whose header is not the declared one fails the job.  With
+    `skip_other_headers` such files are left out instead, and listed with their
+    header status as table ``skipped_files`` below `root`; they need matching by
+    header name and go through ``ingest_landing_files``.
     """
     files = _landing(spark, tables_dir)
-    if blocks is None:
+    if skip_other_headers:
         files, others = landing.files_by_header(files)
         others.write.parquet(f"{root or new_run_dir(spark, 'load_reading_blocks')}/skipped_files")
     return landing.load_reading_blocks(files, blocks)
 
 
+def load_declared_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of every landed file that has the declared header."""
+    return load_reading_blocks(spark, tables_dir, skip_other_headers=True)
+
+
 def block_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest against loaded and landed data, per block."""
     return manifest.block_reconciliation(T.read_table(spark, tables_dir, T.MANIFEST),
