@@ -22,8 +22,8 @@ SLICE_CHARS = 1_000_000
 # Rows of text that a Python worker holds at once.
 BATCH_ROWS = 1_000
 # Cached words are dropped beyond these bounds.
-CACHE_WORDS = 200_000
-CACHE_CHARS = 8_000_000
+CACHE_WORDS = 500_000
+CACHE_CHARS = 20_000_000
 # Longer words go to the tokenizers library, whose merges stay near-linear.
 LONG_WORD = 200
 

@@ -34,8 +34,8 @@ from pulseframe.llm.subwords import byte_alphabet, slices
 
 STRETCH = 64
 # Compiled transitions and remembered pre-tokens are dropped beyond these numbers.
-MAX_TRANSITIONS = 250_000
-MAX_REMEMBERED = 200_000
+MAX_TRANSITIONS = 2_000_000
+MAX_REMEMBERED = 1_000_000
 
 # Classes of characters; CONTRACTION_2 and _3 are apostrophes before s, t, m, d and before re, ve, ll.
 # BORDER stands between two texts.
