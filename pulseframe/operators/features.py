@@ -52,11 +52,6 @@ GROUP BY category
 """
 
 
-def describe_series(df: DataFrame, keys: list[str] | str, value: str = "pulse") -> DataFrame:
-    """Keys, then mean, std, min, low_quart, median, up_quart, max of `value` per group."""
-    return describe(df, keys, value)
-
-
 def series_features(readings: DataFrame) -> DataFrame:
     """Seven statistics of pulse per (ts_number, category) as stored, repeats included.
 

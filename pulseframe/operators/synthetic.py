@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseframe.functions.columns import PERIOD_DAYS, PERIOD_START, calendar_days, round_half_even, series_key
@@ -26,8 +26,6 @@ from pulseframe.storage import parallelism
 PANEL_SERIES_PER_BLOCK = 500
 # Target rows per generated partition.
 ROWS_PER_PARTITION = 4_000_000
-# Largest class table turned into expressions.
-MAX_CLASSES = 1_000
 
 _TWO_POW_53 = float(2 ** 53)
 
@@ -45,45 +43,40 @@ def hashed_normal(seed: int, purpose: str, *parts: Column) -> Column:
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def _class_rows(class_params: DataFrame) -> list:
-    n = class_params.count()
-    if n > MAX_CLASSES:
-        raise ValueError(f"class table has {n} rows; at most {MAX_CLASSES} are supported")
-    return class_params.orderBy("category").collect()
+def _class_slots(class_params: DataFrame, slots: int) -> DataFrame:
+    """Each class with the range of draws [low, high) that picks it, in every slot that the range touches.
+
+    The unit interval has `slots` equal slots, so a draw finds its class by an
+    equality join on the slot, however many classes there are.
+    """
+    in_order = Window.orderBy("category")  # one row per class
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
+    ranges = (class_params.withColumn("share", share)
+              .withColumn("high", F.sum("share").over(in_order))
+              .withColumn("low", F.coalesce(F.lag("high").over(in_order), F.lit(0.0)))
+              .withColumn("high", F.when(F.lead("high").over(in_order).isNull(), 2.0).otherwise(F.col("high"))))
+    last = F.least(F.floor(F.col("high") * slots), F.lit(slots - 1))
+    return ranges.where("low < high").withColumn("slot", F.explode(F.sequence(F.least(F.floor(F.col("low") * slots), F.lit(slots - 1)), last)))
 
 
 def synthetic_series(spark: SparkSession, class_params: DataFrame, blocks: int,
                      series_per_block: int = PANEL_SERIES_PER_BLOCK, seed: int = 0,
                      days: int = PERIOD_DAYS) -> DataFrame:
     """One row per series: id, block, class, level and spread."""
-    rows = _class_rows(class_params)
-    total_w = sum(float(r["weight"]) for r in rows)
     n_series = int(blocks) * int(series_per_block)
     parts = max(parallelism(spark),
                 math.ceil(n_series * max(days, 1) / ROWS_PER_PARTITION))
     base = spark.range(0, n_series, numPartitions=parts)
     block = (F.col("id") / series_per_block).cast("bigint") + 1
     subject = F.col("id") % series_per_block + 1
-    s = base.select(series_key(block, subject).alias("ts_number"), block.alias("block"))
-    u = hashed_uniform(seed, "class", F.col("ts_number"))
-    cum, category = 0.0, None
-    for r in rows:
-        cum += float(r["weight"]) / total_w
-        cond = u < F.lit(cum)
-        category = F.when(cond, F.lit(r["category"])) if category is None else category.when(cond, F.lit(r["category"]))
-    category = category.otherwise(F.lit(rows[-1]["category"]))
-    s = s.withColumn("category", category)
-
-    def by_class(field: str) -> Column:
-        e = None
-        for r in rows:
-            cond = F.col("category") == r["category"]
-            e = F.when(cond, F.lit(float(r[field]))) if e is None else e.when(cond, F.lit(float(r[field])))
-        return e
-
-    level = by_class("level_mean") + by_class("level_sd") * hashed_normal(seed, "level", F.col("ts_number"))
-    spread = F.abs(by_class("spread_mean") + by_class("spread_sd") * hashed_normal(seed, "spread", F.col("ts_number")))
-    return s.withColumn("level", level).withColumn("spread", spread)
+    slots = max(class_params.count(), 1)
+    s = (base.select(series_key(block, subject).alias("ts_number"), block.alias("block"))
+         .withColumn("draw", hashed_uniform(seed, "class", F.col("ts_number")))
+         .withColumn("slot", F.floor(F.col("draw") * slots)))
+    s = s.join(_class_slots(class_params, slots), "slot").where("draw >= low and draw < high")
+    level = F.col("level_mean") + F.col("level_sd") * hashed_normal(seed, "level", F.col("ts_number"))
+    spread = F.abs(F.col("spread_mean") + F.col("spread_sd") * hashed_normal(seed, "spread", F.col("ts_number")))
+    return s.select("ts_number", "block", "category", level.alias("level"), spread.alias("spread"))
 
 
 def synthetic_panel(spark: SparkSession, class_params: DataFrame, blocks: int,

@@ -388,7 +388,7 @@ def synthetic_panel(spark: SparkSession, tables_dir: str, blocks: int | None = N
 
 # --- streaming ----------------------------------------------------------------------
 
-def _readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
+def _readings_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = rs.FILES_PER_BATCH):
     schema = _readings(spark, tables_dir).schema
     return rs.readings_source(spark, T.table_files(tables_dir, T.OBSERVATIONS), schema, max_files_per_trigger)
 
@@ -429,10 +429,15 @@ def stream_late_reading_monitor(spark: SparkSession, tables_dir: str, root: str
 # --- incremental jobs ------------------------------------------------------------------
 
 def ingest_landing_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest every landed file once: good records appended, bad ones quarantined, files logged."""
+    """Ingest every landed file once: good records appended, bad ones quarantined, files logged.
+
+    The block manifest, with the ingested blocks marked as loaded, is written as
+    table ``manifest`` below `root`.
+    """
     schema = _landing(spark, tables_dir).schema
-    source = li.landing_source(spark, T.table_files(tables_dir, T.LANDING), schema)
+    source = li.landing_source(spark, T.table_files(tables_dir, T.LANDING), schema, rs.FILES_PER_BATCH)
     paths = li.ingest_landing(spark, source, root or new_run_dir(spark, "ingest_landing_files"))
+    li.write_manifest(spark, T.read_table(spark, tables_dir, T.MANIFEST), paths)
     return li.ingested_observations(spark, paths)
 
 
@@ -446,7 +451,7 @@ def refresh_series_features(spark: SparkSession, tables_dir: str, loaded_after=N
     cutoff = loaded_after if loaded_after is not None else refresh.latest_load_cutoff(readings)
     path = root or new_run_dir(spark, "refresh_series_features")
     before = readings.filter(F.col("loaded_at") <= F.lit(cutoff))
-    refresh.write_feature_table(features.clean_series_features(before), path)
+    refresh.write_feature_table(write_and_reload(features.clean_series_features(before), f"{path}/before"), path)
     return refresh.refresh_features(spark, readings, path, cutoff)
 
 
@@ -461,7 +466,7 @@ def synthetic_load_test_blocks(spark: SparkSession, tables_dir: str, blocks: int
     panel = synthetic.synthetic_panel(spark, params, n, series_per_block, days, seed)
     path = root or new_run_dir(spark, "synthetic_load_test_blocks")
     csv_files.write_csv_blocks(panel, path, one_file_per_block=True)
-    return csv_files.load_blocks(spark, path, list(range(1, n + 1)))
+    return csv_files.read_csv_blocks(spark, path)
 
 
 def classify_generated_panel(spark: SparkSession, tables_dir: str, blocks: int = 3000,

@@ -48,6 +48,10 @@ class IngestPaths:
     def manifest_updates(self) -> str:
         return f"{self.root}/manifest_updates"
 
+    @property
+    def manifest(self) -> str:
+        return f"{self.root}/manifest"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -115,3 +119,8 @@ def current_manifest(spark: SparkSession, blocks: DataFrame, paths: IngestPaths)
         "block", F.coalesce("file_name", "_file").alias("file_name"),
         F.coalesce("_status", "status").alias("status"),
         *[c for c in blocks.columns if c not in ("block", "file_name", "status")])
+
+
+def write_manifest(spark: SparkSession, blocks: DataFrame, paths: IngestPaths) -> None:
+    """Store the block manifest as it stands after ingestion, in place of an earlier one."""
+    current_manifest(spark, blocks, paths).write.mode("overwrite").parquet(paths.manifest)

@@ -51,6 +51,34 @@ def test_curation_stream_with_restart_equals_batch(spark):
     assert total == cleaning.clean_readings(readings).count()
 
 
+def test_partials_are_merged_from_era_to_era(spark, monkeypatch):
+    monkeypatch.setattr(readings_stream, "BATCHES_PER_ERA", 2)
+    readings = read_table(spark, tables("sf0.001"), "readings")
+    paths = readings_stream.CurationPaths(new_run_dir(spark, "test-eras"))
+    handle = readings_stream.curation_handler(spark, paths)
+    for i, part in enumerate(readings.randomSplit([1.0] * 5, seed=3)):
+        handle(part, i)
+        if i in (2, 4):
+            handle(part, i)  # the first batch of an era again, as after a stop before its commit
+    last = readings_stream.current_partials(spark, paths.series_partials, readings_stream.SERIES_PARTIAL_SCHEMA)
+    assert {r["batch_id"] for r in last.select("batch_id").distinct().collect()} == {-1, 4}
+    expected = features.clean_series_features(readings).select("ts_number", "category", "n", "mean", "std", "min", "max")
+    assert _same(readings_stream.series_running_stats(spark, paths).drop("last_loaded"), expected)
+    daily = readings_stream.daily_category_counts(spark, paths)
+    assert daily.agg(F.sum(F.col("on_time") + F.col("late"))).first()[0] == cleaning.clean_readings(readings).count()
+
+
+def test_batch_reads_only_its_own_load_days(spark):
+    readings = read_table(spark, tables("sf0.001"), "readings")
+    paths = readings_stream.CurationPaths(new_run_dir(spark, "test-load-days"))
+    readings_stream.curation_handler(spark, paths)(readings, 0)
+    stored = readings_stream.read_or_empty(spark, paths.curated, readings_stream.CURATED_SCHEMA)
+    day = stored.select("load_day").first()[0]
+    files = stored.where(F.col("load_day") == day).select(F.col("_metadata.file_path")).distinct().collect()
+    assert files and all(f"load_day={day}" in r[0] for r in files)
+    assert stored.where(F.to_date("loaded_at") != F.col("load_day")).count() == 0
+
+
 def test_replayed_batch_does_not_duplicate(spark):
     readings = read_table(spark, tables("sf0.001"), "readings")
     root = new_run_dir(spark, "test-replay")
@@ -93,9 +121,9 @@ def test_refresh_equals_full_recomputation(spark):
     path = new_run_dir(spark, "test-refresh")
     before = readings.filter(F.col("loaded_at") <= cutoff)
     refresh.write_feature_table(features.clean_series_features(before), path, buckets=4)
-    out = refresh.refresh_features(spark, readings, path, cutoff, buckets=4)
+    out = refresh.refresh_features(spark, readings, path, cutoff)
     assert _same(out, features.clean_series_features(readings))
-    again = refresh.refresh_features(spark, readings, path, cutoff, buckets=4)
+    again = refresh.refresh_features(spark, readings, path, cutoff)
     assert _same(again, features.clean_series_features(readings))
 
 
@@ -110,7 +138,7 @@ def test_refresh_drops_series_whose_rows_became_invalid(spark):
     path = new_run_dir(spark, "test-refresh-drop")
     refresh.write_feature_table(features.clean_series_features(spark.createDataFrame(old, schema)), path, buckets=1)
     rows_now = spark.createDataFrame(new + old[3:], schema)
-    out = refresh.refresh_features(spark, rows_now, path, at, buckets=1)
+    out = refresh.refresh_features(spark, rows_now, path, at)
     assert sorted(r["ts_number"] for r in out.collect()) == ["1_2"]
 
 
