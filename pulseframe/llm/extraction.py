@@ -2,7 +2,8 @@
 
 Each page votes for the smallest container that holds nearly all of its running
 text, by the container's path of tags and classes, with numbers left out so that
-pages of one template agree.  Every path with enough of its host's votes wins, as
+pages of one template agree.  Elements are furniture by their tag or by words in
+their class, unless they hold most of the page's text: then they only wrap it.  Every path with enough of its host's votes wins, as
 a host can have several templates, and each page is extracted again along the
 winning path that holds most of its running text.  A page of which all of them
 hold much less than its own best container is extracted by that one.
@@ -44,6 +45,10 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|overlay|navigation|"
     r"nav(?:bar)?|menu|breadcrumbs?|sidebar|widget|footer|masthead|comments?|comment-\w+|replies|disqus|share|sharing|"
     r"social|related|recommended|newsletter|subscribe|signup|login|pagination|pager|skip)(?:$|[\s_-])", re.I)
+# Reader comments, which stay out however long they are.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|comment-\w+|replies|disqus)(?:$|[\s_-])", re.I)
+# Share of the running text from which an element is a wrapper and no furniture.
+WRAPPER = 0.75
 LINK_COST = 3
 # Share of a page's running text that its container holds at least.
 NEARLY_ALL = 0.95
@@ -52,14 +57,17 @@ MUCH_LESS = 0.8
 
 _markup = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<skip>{SKIPPED})\b[^>]*>.*?(?:</(?P=skip)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>"
+    r"|</?[a-zA-Z][^<>]*>", re.S | re.I)  # the last for tags with an unclosed quote
 _naming = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def blocks_of(page: str | None) -> list[tuple[str, bool, int, str]]:
     """Text blocks in page order: container path, whether furniture, characters in links, text."""
-    found: list[tuple[str, bool, int, str]] = []
-    open_elements: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, furniture
+    found: list[tuple[str, tuple[int, ...], int, str]] = []
+    # Tag, path, and the numbers of the elements around it that look like furniture; 0 stands for comments.
+    open_elements: list[tuple[str, str, tuple[int, ...]]] = [("", "", ())]
+    suspects = 0
     parts: list[str] = []
     linked = in_link = at = 0
     page = page or ""
@@ -95,13 +103,28 @@ def blocks_of(page: str | None) -> list[tuple[str, bool, int, str]]:
             else:
                 names = " ".join(a or b or c for a, b, c in _naming.findall(mark["rest"])) if mark["rest"] else ""
                 _, path, outer = open_elements[-1]
-                # The header of an article holds its title.
-                bare = tag in FURNITURE and not (tag == "header" and "/article" in path)
+                # The header of an article holds its title, and classes of the body describe the layout.
+                suspect = tag in FURNITURE and not (tag == "header" and ("/article" in path or "/main" in path))
+                if names and tag not in ("html", "body"):
+                    suspect = suspect or bool(FURNITURE_NAMES.search(names))
+                    if COMMENT_NAMES.search(names):
+                        outer += (0,)
+                if suspect:
+                    suspects += 1
+                    outer += (suspects,)
                 name = re.sub(r"\d+", "", tag + "." + ".".join(sorted(names.split()))) if names else tag
-                open_elements.append((tag, f"{path}/{name}", outer or bare or bool(names and FURNITURE_NAMES.search(names))))
+                open_elements.append((tag, f"{path}/{name}", outer))
     parts.append(page[at:])
     close_block()
-    return found
+    held = [0] * (suspects + 1)
+    total = 0
+    for _, around, linked, text in found:
+        value = max(0, len(text) - LINK_COST * linked)
+        total += value * (0 not in around)
+        for suspect in around:
+            held[suspect] += value
+    wrappers = {i for i in range(1, suspects + 1) if held[i] >= WRAPPER * total > 0}
+    return [(path, not wrappers.issuperset(around), linked, text) for path, around, linked, text in found]
 
 
 def best_container(blocks: list[tuple[str, bool, int, str]]) -> tuple[str, float]:

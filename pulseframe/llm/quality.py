@@ -1,7 +1,8 @@
 """Line-first quality rules for documents, as Spark SQL expressions.
 
-Every line is judged on its own first: navigation menus, symbol noise,
-shouting, boilerplate notices and unpunctuated fragments fail.
+Every line is judged on its own first: navigation menus and links, symbol noise,
+shouting and boilerplate notices fail.  Short lines as such do not, so lists, verse
+and code stay whole.
 A document is rejected when the failed lines hold too much of its text, or when
 it is too short or repeats itself too much to begin with.
 
@@ -36,15 +37,20 @@ SEPARATOR_EVERY = 40
 SYMBOL_EVERY = 20
 # or, in upper case, with more than one exclamation mark in this many characters.
 SHOUT_EVERY = 20
-# Lines with fewer characters need a closing mark.
-FRAGMENT_CHARS = 20
+# Lines made of these words only, without a closing mark, are links of a navigation.
+LINK_WORDS = ("about account all archive back cart contact content faq forward help home in items language log login logout "
+              "main menu more my next out page pages prev previous print read register rss search share shop sign site "
+              "sitemap skip submit subscribe tags to top tweet up us view").split()
+LINK_CHARS = 60
 # Notices that make a line of up to NOTICE_CHARS boilerplate, in lower case.
 NOTICES = ["accept cookies", "cookie policy", "privacy policy", "terms of use", "terms of service",
            "all rights reserved", "enable javascript", "sign in to continue", "subscribe to our newsletter"]
 NOTICE_CHARS = 200
 # A bullet that starts a line marks a list item and separates nothing.
 BULLET = r"^\s*+•"
-CLOSING = r"[.!?:;…\"')\]»”]\s*$"
+LINKS = rf"(?iU)^[\s\W]*(?:(?:{'|'.join(LINK_WORDS)})\b[^\w.!?:;]*)+$"
+# Marks of program code, in which symbols are no noise.
+CODE = r"[=;{}()]"
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -108,9 +114,9 @@ def failed_line(line: Column) -> Column:
     menu = (line.rlike(f"[{SEPARATORS}][^{SEPARATORS}]*[{SEPARATORS}]") & (separators >= 2)
             & (SEPARATOR_EVERY * separators > F.length(line)))
     return (menu
-            | crowded(SYMBOLS, SYMBOL_EVERY)
+            | (crowded(SYMBOLS, SYMBOL_EVERY) & ~line.rlike(CODE))
             | (crowded("!", SHOUT_EVERY) & (F.upper(line) == line))
-            | ((F.length(line) < FRAGMENT_CHARS) & ~line.rlike(CLOSING))
+            | ((F.length(line) <= LINK_CHARS) & line.rlike(LINKS))
             | ((F.length(line) <= NOTICE_CHARS) & F.lower(line).rlike("|".join(NOTICES))))
 
 

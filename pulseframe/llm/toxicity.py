@@ -63,7 +63,8 @@ def segments(places: list[int], points: list[float], gap: float = GAP) -> list[t
     `places` are the positions of the words that have points, ascending; every
     other word costs `gap`.  Returns (first place, last place, summed score).
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum at its end
+    # First, last, sum before it, sum at its end, and the last earlier stretch that starts from a lower sum.
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, -1
     for place, value in zip(places, points):
         total -= gap * (place - before - 1)
@@ -73,16 +74,17 @@ def segments(places: list[int], points: list[float], gap: float = GAP) -> list[t
             continue
         first, low, total = place, total, total + value
         # Join with earlier stretches while one of them starts lower and ends no higher.
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= total:
                 break
-            first, low = found[j][0], found[j][2]
+            first, _, low, _, lower = found[j]
             del found[j:]
-        found.append((first, place, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            j = lower
+        found.append((first, place, low, total, j))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def word_odds(labelled: DataFrame, min_z: float = MIN_Z) -> DataFrame:

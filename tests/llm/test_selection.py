@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulseframe.llm import jaccard
 from pulseframe.llm.jaccard import divide_skip, one_per_group, similar_documents
 from pulseframe.llm.mixing import mix_sources, mixed_documents
+from pulseframe.llm import quality
 from pulseframe.llm.quality import clean_text, quality_measures
 from tests.llm.conftest import ODD_ROWS
 
@@ -55,6 +56,42 @@ def test_lists_are_no_menus(documents):
         1: recipe, 2: "", 3: "salt | pepper, as you like."}
 
 
+def fails(line):
+    """The line rules in plain Python."""
+    size = len(line)
+    separators = sum(line.count(c) for c in "|»›•")
+    menu = separators >= 2 and 40 * (separators - line.lstrip().startswith("•")) > size and separators - line.lstrip().startswith("•") >= 2
+    noise = 20 * sum(line.count(c) for c in "#*$%&|<>") > size and not any(c in line for c in "=;{}()")
+    shout = 20 * line.count("!") > size and line.upper() == line
+    words = re.findall(r"\w+", line.lower())
+    links = size <= 60 and bool(words) and set(words) <= set(quality.LINK_WORDS) and not re.search(r"[.!?:;]", line[re.search(r"\w", line).start():])
+    notice = size <= 200 and any(n in line.lower() for n in quality.NOTICES)
+    return menu or noise or shout or links or notice
+
+
+def test_line_rules_equal_their_plain_statement(documents):
+    draw = random.Random(6)
+    parts = ["Home", "about us", "next", "flour", "x = 1;", "|", "•", "#", "**", "!", "OK", ".", "cookie policy", "a longer stretch of plain words", "नमस्ते।"]
+    lines = [" ".join(draw.choices(parts, k=draw.randint(1, 6))) for _ in range(800)]
+    table = documents([(i, line, "a") for i, line in enumerate(lines)])
+    kept = {r.doc_id: r.x for r in table.select("doc_id", clean_text(F.col("text")).alias("x")).collect()}
+    wrong = [line for i, line in enumerate(lines) if (kept[i] == "") != bool(fails(line))]
+    assert not wrong
+
+
+def test_lists_verse_code_and_other_scripts_stay_whole(documents):
+    # Made-up texts of short lines without closing marks.
+    texts = ["2 cups flour\n1 egg\nSalt\nPepper\n" + "\n".join(f"{i} spoons of spice{i}" for i in range(8)),
+             "\n".join(f"The wind{i} is low\nand leaves{i} fall" for i in range(5)),
+             "#include <stdio.h>;\nint main() {\n    if (a && b) {\n        x *= 2;\n    }\n    return x;\n}\n" + "\n".join(f"y{i} = {i} * z{i}" for i in range(9)),
+             "\n".join(f"यह पंक्ति{i} छोटी है।\nऔर यह{i} भी" for i in range(5))]
+    table = quality_measures(documents([(i, t, "a") for i, t in enumerate(texts)]))
+    for r in table.withColumn("cleaned", clean_text(F.col("text"))).collect():
+        assert r.kept and r.cleaned == texts[r.doc_id]
+    menus = documents([(1, "Home\nAbout us\nLog in\nNext page »", "a")])
+    assert menus.select(clean_text(F.col("text"))).first()[0] == ""
+
+
 def test_mix_meets_targets(documents):
     draw = random.Random(5)
     rows = ODD_ROWS + [(100 + i, "w " * draw.randint(1, 30), draw.choice("abcde")) for i in range(400)]

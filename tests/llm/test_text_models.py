@@ -35,6 +35,12 @@ def test_segments_equal_their_definition():
         assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(found, expected))
 
 
+def test_segments_of_a_very_long_text():
+    """Alternating scores leave as many stretches as the text has positive words; the work must not grow with their square."""
+    found = segments(list(range(400_000)), [1.0, -1.5] * 200_000)
+    assert len(found) == 200_000 and all(points == 1.0 for _, _, points in found[:10])
+
+
 def test_toxicity_of_held_out_documents(spark, documents):
     # Made-up texts: random words, with two invented insults in toxic ones.
     draw = random.Random(2)
