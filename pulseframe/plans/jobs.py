@@ -227,7 +227,8 @@ def score_landed_series(spark: SparkSession, tables_dir: str, root: str | None =
     """Classes of the series in landed files, by a model trained on the loaded readings and saved below `root`."""
     base = root or new_run_dir(spark, "score_landed_series")
     scoring.save_classifier(write_and_reload(_clean_features(spark, tables_dir), f"{base}/features"), base)
-    return scoring.score_series(spark, scoring.landed_series_features(_landing(spark, tables_dir)), base)
+    landed = write_and_reload(landing.good_landed_records(_landing(spark, tables_dir)), f"{base}/landed")
+    return scoring.score_series(spark, scoring.landed_series_features(landed), base)
 
 
 def _scorable_features(spark: SparkSession, tables_dir: str) -> DataFrame:

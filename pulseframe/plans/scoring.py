@@ -10,7 +10,6 @@ from pulseframe.functions.columns import has_id, in_period, plausible_pulse, ser
 from pulseframe.functions.stats import describe
 from pulseframe.operators import model
 from pulseframe.operators.features import complete_feature_rows
-from pulseframe.sources.landing import good_landed_records
 
 
 def save_classifier(features: DataFrame, folder: str) -> None:
@@ -30,14 +29,16 @@ def load_classifier(spark: SparkSession, folder: str) -> tuple[LogisticRegressio
     return LogisticRegressionModel.load(f"{folder}/model"), [r["category"] for r in labels]
 
 
-def landed_series_features(landing: DataFrame) -> DataFrame:
-    """The seven statistics and the number of readings (two or more) of each series in landed files.
+def landed_series_features(records: DataFrame) -> DataFrame:
+    """The seven statistics and the number of readings (two or more) of each series in good landed records.
 
-    Only good records with an id, a day in the period and a plausible pulse count,
-    and repeats within a file count once.  The recorded class is not read.
+    Only records with an id, a day in the period and a plausible pulse count, and
+    repeats within a file count once.  The recorded class is not read.  `records`
+    should be stored, as Spark otherwise repeats the parsing of a field in every
+    check of it.
     """
-    records = good_landed_records(landing).where(has_id() & in_period() & plausible_pulse())
-    distinct = records.select("file_name", series_id().alias("ts_number"), "datetime", "pulse").distinct()
+    valid = records.where(has_id() & in_period() & plausible_pulse())
+    distinct = valid.select("file_name", series_id().alias("ts_number"), "datetime", "pulse").distinct()
     return describe(distinct, "ts_number", count_name="n").where("n >= 2")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pulseframe.functions.columns import CLASSES
 from pulseframe.operators import drift, model
 from pulseframe.plans import benchmark, jobs, scoring
+from pulseframe.sources.landing import good_landed_records
 from pulseframe.storage import new_run_dir, write_and_reload
 from pulseframe.tables import read_table
 from tests.conftest import tables
@@ -97,11 +98,15 @@ def test_stored_classifier_scores_landed_series(spark, features):
     folder = new_run_dir(spark, "test-classifier")
     scoring.save_classifier(features, folder)
     landing = read_table(spark, tables("sf0.1"), "landing_files")
-    scored = {r["ts_number"]: r for r in scoring.score_series(spark, scoring.landed_series_features(landing), folder).collect()}
+
+    def score(files):
+        records = write_and_reload(good_landed_records(files), new_run_dir(spark, "test-landed"))
+        return {r["ts_number"]: r for r in scoring.score_series(spark, scoring.landed_series_features(records), folder).collect()}
+
+    scored = score(landing)
     # Another recorded class in the files changes nothing.
     renamed = landing.withColumn("body", F.regexp_replace("body", "(?i)(pro_|non_)?athlete", "unknown"))
-    again = {r["ts_number"]: r for r in scoring.score_series(spark, scoring.landed_series_features(renamed), folder).collect()}
-    assert scored == again and len(scored) > 100
+    assert scored == score(renamed) and len(scored) > 100
     assert {r["prediction"] for r in scored.values()} <= set(CLASSES)
     assert all(1 / 3 - 1e-9 <= r["probability"] <= 1 and r["n"] >= 2 for r in scored.values())
     known = jobs.parse_landing_raw(spark, tables("sf0.1")).select(F.trim("ts_number").alias("id"), F.lower(F.trim("category")).alias("c"))
