@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from pulseframe.llm import attention
-from pulseframe.llm.attention import AttentionModel, earlier_shares, fit_attention, score_documents
+from pulseframe.llm.attention import OVERLAP, STRIDE, AttentionModel, Windows, encode_documents, fit_attention, score_documents
 from pulseframe.llm.subwords import encoder, tokenizer_path
 from pulseframe.llm.toxicity import ToxicityModel, fit_toxicity, passages, segments, toxicity_score
 from tests.llm.conftest import ODD_ROWS
@@ -68,30 +68,94 @@ def test_toxicity_without_examples(spark, documents):
     assert fit_toxicity(documents([]), none) == ToxicityModel()
 
 
-def test_shares_of_earlier_words_equal_counting():
-    draw = random.Random(3)
-    texts = [[draw.randint(-2, 2) for _ in range(n)] for n in (0, 1, 7, 0, 30)]
-    expected = [words[:i].count(w) / i if i else math.nan for words in texts for i, w in enumerate(words)]
-    got = earlier_shares(np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)]))
-    np.testing.assert_allclose(got, expected)
-    assert len(earlier_shares(np.empty(0, np.int64), np.array([0]))) == 0
+def small_model(vocabulary=300, seed=4):
+    draw = np.random.default_rng(seed)
+    model = AttentionModel(vocabulary, draw.integers(0, 50, vocabulary).astype(float), 1)
+    model.weights["gate"] = draw.standard_normal(model.weights["gate"].shape).astype(np.float32)
+    return model
+
+
+def test_attention_equals_a_plain_loop():
+    """Every token's probability, stated one place and one key at a time."""
+    model = small_model()
+    w = {name: x.astype(float) for name, x in model.weights.items()}
+    within = np.bincount(model.kind, weights=model.inside)
+    assert np.allclose(within[within > 0], 1, atol=1e-5)
+
+    def softmax(x):
+        return np.exp(x - x.max()) / np.exp(x - x.max()).sum()
+
+    texts = [[1], [5, 6, 5, 6, 7, 1], [int(i) for i in np.random.default_rng(5).integers(2, 40, 90)] + [1]]
+    expected = []
+    for text in texts:
+        for at, wanted in enumerate(text):
+            window = at // STRIDE * STRIDE - OVERLAP
+            places = range(max(0, window), at + 1)
+            read = {p: text[p - 1] if p > 0 else 1 for p in range(window, at + 1)}
+            x = {p: w["ids"][read[p] if p >= 0 else 1] + w["places"][p - window] for p in read}
+            key, earlier, value = np.split(w["keys"], 3, 1)
+            keys = [x[p] @ key + (x[p - 1] @ earlier if p > window else 0) for p in places]
+            share = softmax(np.array([x[at] @ w["query"] @ k for k in keys]))
+            seen = sum(s * (x[p] @ value) for s, p in zip(share, places))
+            hidden = np.tanh(x[at] @ w["own"] + seen @ w["seen"])
+            gate = 1 / (1 + math.exp(-(hidden @ w["gate"] + w["gate_bias"][0])))
+            group, member = model.group[wanted], model.member[wanted]
+            drawn = softmax(hidden @ w["groups"] + w["group_bias"])[group] * model.inside[wanted] \
+                * softmax(hidden @ w["members"][group] + w["member_bias"][group])[member]
+            expected.append(math.log((1 - gate) * drawn + gate * sum(s for s, p in zip(share, places) if read[p] == wanted)))
+    got = model.token_logs(np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)]))
+    np.testing.assert_allclose(got, expected, rtol=1e-3, atol=1e-4)
+
+
+def test_probabilities_of_all_next_ids_sum_to_one():
+    model = small_model(vocabulary=2000)
+    for start in ([], [7], [9, 4, 9, 4, 9] * 8):
+        texts = np.array([[*start, following] for following in range(2000)])
+        logs = model.token_logs(texts.reshape(-1), np.arange(2001) * texts.shape[1]).reshape(texts.shape)
+        assert abs(np.exp(logs[:, -1]).sum() - 1) < 1e-3
+
+
+def test_gradients_equal_small_differences():
+    model = small_model()
+    model.weights = {name: x.astype(float) for name, x in model.weights.items()}
+    ids = np.random.default_rng(6).integers(2, 40, 60)
+    ids[[0, 20, 59]] = 1
+    before, valid, wanted, counted = Windows(ids, np.array([0, 1, 21, 60]), 1, 300).cut(slice(None))
+    read, found = model.gradients(before, valid, wanted, counted)
+
+    def loss():
+        return -np.log(model.forward(before, valid, wanted)["p"].astype(float))[counted.reshape(-1)].mean()
+
+    for name, gradient in found.items():
+        at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        place = (read[at[0]], *at[1:]) if name == "ids" else at
+        weights, old = model.weights[name], model.weights[name][place]
+        weights[place] = old + 1e-3
+        higher = loss()
+        weights[place] = old - 1e-3
+        np.testing.assert_allclose(gradient[at], (higher - loss()) / 2e-3, rtol=0.02, atol=1e-5)
+        weights[place] = old
 
 
 def test_attention_learns_from_every_document(documents):
     rows = [(i, f"number {i}", "a") for i in range(6000)]
     tokenizer = tokenizer_path("word_bpe_49k.json")
-    # Rounds of a fifth of the text each, so that several tasks' weights are averaged.
-    model = fit_attention(documents(rows), tokenizer, steps=1, round_chars=sum(len(t) for _, t, _ in rows) // 5)
+    vocabulary = encoder(tokenizer).vocabulary
+    none = np.empty(0)
+    # Several rounds of several tasks, so that weights are averaged.
+    encoded = encode_documents(documents(rows), F.lit(True), tokenizer, 1, 2, none.astype(np.int64), none)
+    model = fit_attention(encoded, vocabulary, 1, rounds=2, tasks=3, steps=1)
     ids = np.append(encoder(tokenizer).encode([t for _, t, _ in rows])[0], [1] * len(rows))
-    counts = np.bincount(ids, minlength=encoder(tokenizer).vocabulary).astype(float)
-    start = AttentionModel(len(counts), counts, 1)
+    counts = np.bincount(ids, minlength=vocabulary).astype(float)
+    start = AttentionModel(vocabulary, counts, 1)
     np.testing.assert_array_equal(model.inside, start.inside)
     moved = (model.weights["ids"] != start.weights["ids"]).any(1)
+    # The id before an end is read to predict it, so every id of the texts has moved, and no other.
     np.testing.assert_array_equal(moved, counts > 0)
 
 
-def test_rare_words_score_like_frequent_ones(documents, monkeypatch):
-    # An unfitted model will do, as only the mixture with the word counts is compared.
+def test_rare_words_count_like_frequent_ones(documents, monkeypatch):
+    # An unfitted model will do, as only the word counts are compared.
     tokenizer = tokenizer_path("word_bpe_49k.json")
     model = AttentionModel(encoder(tokenizer).vocabulary, np.zeros(encoder(tokenizer).vocabulary), 1)
     monkeypatch.setattr(attention, "fit_attention", lambda *_: model)
