@@ -48,9 +48,9 @@ MEMBERS = 32
 OWN_CLASS = 960
 STRIDE = 32
 OVERLAP = 16
-ROUNDS = 8
+ROUNDS = 4
 # Characters that a task learns from in one round: about four a token.
-ROUND_CHARS = 12_000_000
+ROUND_CHARS = 6_000_000
 # Slices of the weights that are averaged apart from each other.
 WEIGHT_PARTS = 32
 # Word counts sent to every task (12 bytes each); rarer words are joined.
