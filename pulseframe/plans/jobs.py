@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pulseframe import tables as T
 from pulseframe.functions.columns import in_train_split
 from pulseframe.operators import (
-    approx, cleaning, drift, evaluation, features, manifest, model, panel, quality, synthetic, upsert,
+    approx, cleaning, drift, evaluation, features, history, manifest, model, monitoring, panel, quality, reliability, synthetic, upsert,
 )
-from pulseframe.plans import benchmark, refresh, scoring
+from pulseframe.plans import benchmark, feature_value, refresh, scoring
 from pulseframe.plans.classify import classify_observations, fitted_coefficients
 from pulseframe.sources import csv_files, landing
 from pulseframe.storage import new_run_dir, write_and_reload
@@ -496,3 +496,45 @@ def accuracy_by_block(spark: SparkSession, tables_dir: str) -> DataFrame:
 def class_outlier_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean feature rows whose mean is more than three class deviations from their class."""
     return features.class_outlier_series(_clean_features(spark, tables_dir))
+
+
+# --- history, monitoring and reliability ------------------------------------------------
+
+def reading_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each series' daily reading; `history.readings_as_of` reads the table at a load time."""
+    out = root or new_run_dir(spark, "reading_history")
+    return write_and_reload(history.reading_history(_readings(spark, tables_dir)), out)
+
+
+def flag_unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a subject's pulse departs from the subject's own recent level."""
+    return monitoring.flag_unusual_days(_readings(spark, tables_dir))
+
+
+def detect_level_shifts(spark: SparkSession, tables_dir: str, min_days: int = monitoring.SHIFT_MIN_DAYS) -> DataFrame:
+    """The day that best splits each series into two levels."""
+    return monitoring.detect_level_shifts(_readings(spark, tables_dir), min_days)
+
+
+def explain_errors_by_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrong predictions by age, sex and device, against what the classes lead one to expect."""
+    return reliability.explain_errors_by_subject(_predictions(spark, tables_dir), T.read_table(spark, tables_dir, T.SUBJECTS))
+
+
+def calibrate_probabilities(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The share of right predictions behind each stated probability; the calibrations are kept below `root`."""
+    out = root or new_run_dir(spark, "calibrate_probabilities")
+    outcomes = write_and_reload(reliability.outcomes_by_probability(_predictions(spark, tables_dir)), f"{out}/outcomes")
+    return reliability.calibrate_probabilities(outcomes, out)
+
+
+def accuracy_by_days_observed(spark: SparkSession, tables_dir: str,
+                              days: tuple[int, ...] = feature_value.HORIZONS) -> DataFrame:
+    """Accuracy of the given models when only each series' first days are known."""
+    clean = cleaning.clean_readings(_readings(spark, tables_dir))
+    return feature_value.accuracy_by_days_observed(clean, T.read_table(spark, tables_dir, T.COEFFICIENTS), days)
+
+
+def feature_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of the classifier without each of the seven statistics."""
+    return feature_value.feature_ablation(spark, _clean_features(spark, tables_dir))

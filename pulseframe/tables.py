@@ -9,6 +9,7 @@ OBSERVATIONS = "readings"
 LANDING = "landing_files"
 MANIFEST = "blocks"
 PREDICTIONS = "predictions"
+SUBJECTS = "subjects"
 CLASS_PARAMS = "class_params"
 COEFFICIENTS = "model_coefficients"
 

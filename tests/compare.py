@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-VIEWS = ("readings", "landing_files", "blocks", "predictions", "class_params", "model_coefficients")
+VIEWS = ("readings", "landing_files", "blocks", "predictions", "class_params", "model_coefficients", "subjects")
 
 
 class Result:
