@@ -48,6 +48,13 @@ def test_line_rules(documents):
     assert {r.x for r in table.select(clean_text(F.col("text")).alias("x")).collect()} == {prose, ""}
 
 
+def test_rest_without_failed_lines_is_judged(documents):
+    short = " ".join(f"word{i}" for i in range(18)) + "."
+    long = " ".join(f"word{i}" for i in range(24)) + "."
+    table = documents([(1, short + "\nAll rights reserved by us.", "a"), (2, long + "\nAll rights reserved by us.", "a")])
+    assert {r.doc_id: (r.base_failed, r.kept) for r in quality_measures(table).collect()} == {1: (False, False), 2: (False, True)}
+
+
 def test_lists_are_no_menus(documents):
     recipe = "\n".join(f"• {i} cups of plain flour{i}." for i in range(1, 9))
     table = documents([(1, recipe, "a"), (2, "• Home • News • Sport", "a"), (3, "salt | pepper, as you like.", "a")])
