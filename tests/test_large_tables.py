@@ -31,3 +31,14 @@ def test_feature_vectors_read_stored_features(spark, tmp_path):
     vectors = jobs.feature_vectors(spark, str(tmp_path))
     assert {r.ts_number: r.features[0] for r in vectors.collect()} == {"1_1": 51.5, "1_2": 61.0}
     assert not [f for f in vectors.inputFiles() if "readings.parquet" in f]
+
+
+def test_generated_blocks_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_TASK", 100)
+    spark.createDataFrame([("athlete", 1.0, 60.0, 5.0, 3.0, 1.0)],
+                          "category string, weight double, level_mean double, level_sd double, spread_mean double, spread_sd double"
+                          ).write.parquet(f"{tmp_path}/class_params.parquet")
+    back = jobs.synthetic_load_test_blocks(spark, str(tmp_path), blocks=12, series_per_block=10, days=10, root=f"{tmp_path}/out")
+    files = back.inputFiles()
+    assert back.count() == 1200 and len(files) == 12
+    assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 1
