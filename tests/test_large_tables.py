@@ -42,3 +42,11 @@ def test_generated_blocks_are_spread_over_tasks(spark, tmp_path, monkeypatch):
     files = back.inputFiles()
     assert back.count() == 1200 and len(files) == 12
     assert len({re.search(r"part-(\d+)", f)[1] for f in files}) > 1
+
+
+def test_new_rows_are_exchanged_once(spark, capsys):
+    batch = spark.createDataFrame([reading("1_1"), reading(" 1_1 "), reading("1_1", 1), reading("1_2", load_day=2), reading("")], SCHEMA)
+    stored = spark.createDataFrame([reading("1_1", 1), reading("1_3")], SCHEMA)
+    fresh = readings_stream.new_rows(batch, stored, 3)
+    assert [kind for kind, _ in exchanges(fresh, capsys)] == ["rangepartitioning"]
+    assert sorted((r.ts_number, r.datetime, r.load_day.day) for r in fresh.collect()) == [("1_1", DAY, 1), ("1_2", DAY, 2)]
