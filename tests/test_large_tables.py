@@ -50,3 +50,9 @@ def test_new_rows_are_exchanged_once(spark, capsys):
     fresh = readings_stream.new_rows(batch, stored, 3)
     assert [kind for kind, _ in exchanges(fresh, capsys)] == ["rangepartitioning"]
     assert sorted((r.ts_number, r.datetime, r.load_day.day) for r in fresh.collect()) == [("1_1", DAY, 1), ("1_2", DAY, 2)]
+
+
+def test_days_are_counted_for_the_top_series_only(spark):
+    rows = [reading("1_1", d) for d in (0, 0, 1, None)] + [reading(None, 2)] * 3 + [reading("1_2")] * 2 + [reading(" 1_3", 5), reading("1_3")]
+    top = quality.hot_series(spark.createDataFrame(rows, SCHEMA), 3)
+    assert {(r.ts_number, r.rows, r.days) for r in top.collect()} == {("1_1", 4, 2), (None, 3, 1), ("1_2", 2, 1)}
