@@ -56,3 +56,11 @@ def test_days_are_counted_for_the_top_series_only(spark):
     rows = [reading("1_1", d) for d in (0, 0, 1, None)] + [reading(None, 2)] * 3 + [reading("1_2")] * 2 + [reading(" 1_3", 5), reading("1_3")]
     top = quality.hot_series(spark.createDataFrame(rows, SCHEMA), 3)
     assert {(r.ts_number, r.rows, r.days) for r in top.collect()} == {("1_1", 4, 2), (None, 3, 1), ("1_2", 2, 1)}
+
+
+def test_completeness_uses_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1)
+    rows = [reading("1_1", d % 90) for d in range(120)]
+    done = quality.series_completeness(spark.createDataFrame(rows, SCHEMA))
+    assert any(keys.endswith(", 120") for _, keys in exchanges(done, capsys))
+    assert [(r.days, r.missing, r.multi_days) for r in done.collect()] == [(90, 0, 30)]
