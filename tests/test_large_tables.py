@@ -8,6 +8,7 @@ import re
 from pulseframe.operators import quality
 from pulseframe.plans import jobs
 from pulseframe.sources import csv_files
+from pulseframe.storage import new_run_dir
 from pulseframe.streaming import readings_stream
 
 SCHEMA = "datetime date, pulse double, category string, ts_number string, block long, loaded_at timestamp_ntz"
@@ -52,6 +53,23 @@ def test_new_rows_are_exchanged_once(spark, capsys):
     assert sorted((r.ts_number, r.datetime, r.load_day.day) for r in fresh.collect()) == [("1_1", DAY, 1), ("1_2", DAY, 2)]
 
 
+def test_a_batch_is_compared_with_its_own_series_only(spark, monkeypatch):
+    compared, new_rows = [], readings_stream.new_rows
+
+    def watched(batch, stored, tasks):
+        compared.append(sorted((r.ts_number, r.datetime) for r in stored.collect()))
+        return new_rows(batch, stored, tasks)
+
+    monkeypatch.setattr(readings_stream, "new_rows", watched)
+    paths = readings_stream.CurationPaths(new_run_dir(spark, "test-own-series"))
+    handle = readings_stream.curation_handler(spark, paths)
+    for i, rows in enumerate([[reading("1_1"), reading("1_2")], [reading("1_3")], [reading(" 1_2"), reading("1_2", 1), reading("1_3")]]):
+        handle(spark.createDataFrame(rows, SCHEMA), i)
+    assert compared == [[], [], [("1_2", DAY), ("1_3", DAY)]]
+    kept = readings_stream.curated_table(spark, paths).collect()
+    assert sorted((r.ts_number, (r.datetime - DAY).days) for r in kept) == [("1_1", 0), ("1_2", 0), ("1_2", 1), ("1_3", 0)]
+
+
 def test_days_are_counted_for_the_top_series_only(spark):
     rows = [reading("1_1", d) for d in (0, 0, 1, None)] + [reading(None, 2)] * 3 + [reading("1_2")] * 2 + [reading(" 1_3", 5), reading("1_3")]
     top = quality.hot_series(spark.createDataFrame(rows, SCHEMA), 3)
