@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from pulseframe.operators import quality
 from pulseframe.plans import jobs
 from pulseframe.sources import csv_files
@@ -70,6 +72,18 @@ def test_a_batch_is_compared_with_its_own_series_only(spark, monkeypatch):
     assert sorted((r.ts_number, (r.datetime - DAY).days) for r in kept) == [("1_1", 0), ("1_2", 0), ("1_2", 1), ("1_3", 0)]
 
 
+def test_series_are_aggregated_where_new_rows_are_found(spark, monkeypatch):
+    week = spark.createDataFrame([reading(f"1_{s}", d, load_day=5 + d) for s in range(30) for d in range(7)], SCHEMA)
+    places = readings_stream.new_rows(week, week.limit(0), 3).select("ts_number", F.spark_partition_id().alias("task")).distinct().collect()
+    # At most one series lies across each of the two bounds between the tasks.
+    assert len({r.task for r in places}) == 3 and len(places) <= 32
+    read, partial = [], readings_stream._series_partial
+    monkeypatch.setattr(readings_stream, "_series_partial", lambda rows: read.extend(rows.inputFiles()) or partial(rows))
+    paths = readings_stream.CurationPaths(new_run_dir(spark, "test-partials"))
+    readings_stream.curation_handler(spark, paths)(week, 0)
+    assert not read and {r.n for r in readings_stream.series_running_stats(spark, paths).collect()} == {7}
+
+
 def test_days_are_counted_for_the_top_series_only(spark):
     rows = [reading("1_1", d) for d in (0, 0, 1, None)] + [reading(None, 2)] * 3 + [reading("1_2")] * 2 + [reading(" 1_3", 5), reading("1_3")]
     top = quality.hot_series(spark.createDataFrame(rows, SCHEMA), 3)
