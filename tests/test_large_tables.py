@@ -72,6 +72,29 @@ def test_a_batch_is_compared_with_its_own_series_only(spark, monkeypatch):
     assert sorted((r.ts_number, (r.datetime - DAY).days) for r in kept) == [("1_1", 0), ("1_2", 0), ("1_2", 1), ("1_3", 0)]
 
 
+def test_a_batch_is_read_three_times_or_four_beside_stored_rows(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def batch(rows):
+        def seen(row):
+            read.add(1)
+            return row
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), SCHEMA)
+
+    paths = readings_stream.CurationPaths(new_run_dir(spark, "test-reads"))
+    handle = readings_stream.curation_handler(spark, paths)
+    no_load = (DAY, 60.0, "athlete", "1_4", 1, None)
+    # New load days only, then a day that has stored rows, then nothing but rows without a load time.
+    for i, (rows, times) in enumerate([([reading("1_1"), reading("1_1"), reading(None), reading("1_2", load_day=2)], 3),
+                                       ([reading("1_1"), reading("1_1", 1), reading("", load_day=3)], 4), ([no_load, no_load], 3)]):
+        read.value = 0
+        handle(batch(rows), i)
+        assert read.value == times * len(rows)
+    kept = readings_stream.curated_table(spark, paths).collect()
+    assert sorted((r.ts_number, (r.datetime - DAY).days) for r in kept) == [("1_1", 0), ("1_1", 1), ("1_2", 0), ("1_4", 0)]
+    assert {r.ts_number: r.n for r in readings_stream.series_running_stats(spark, paths).collect()} == {"1_1": 2, "1_2": 1, "1_4": 1}
+
+
 def test_series_are_aggregated_where_new_rows_are_found(spark, monkeypatch):
     week = spark.createDataFrame([reading(f"1_{s}", d, load_day=5 + d) for s in range(30) for d in range(7)], SCHEMA)
     places = readings_stream.new_rows(week, week.limit(0), 3).select("ts_number", F.spark_partition_id().alias("task")).distinct().collect()
