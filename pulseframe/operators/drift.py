@@ -31,7 +31,7 @@ def feature_distributions(readings: DataFrame, windows: dict[str, LoadWindow]) -
     cleaned and aggregated in one pass; where they overlap, a reading counts in each.
     """
     names = F.array(*[F.when(_within(w), F.lit(name)) for name, w in windows.items()])
-    rows = clean_readings(readings).withColumn("window", F.explode(F.array_compact(names)))
+    rows = clean_readings(readings, by_series=True).withColumn("window", F.explode(F.array_compact(names)))
     features = describe(rows, ["window", "ts_number", "category"]).where("std is not null")
     long = features.unpivot(["window", "category"], list(FEATURE_COLUMNS), "feature", "value")
     return long.groupBy("window", "category", "feature").agg(
@@ -47,14 +47,14 @@ def model_drift_report(readings: DataFrame, coefficients: DataFrame, baseline: L
     classes change a prediction.  Classes without series in a window have nulls.
     """
     found = feature_distributions(readings, {"baseline": baseline, "current": current})
-    sides = [found.where(F.col("window") == name).select(
-        "category", "feature", *[F.col(c).alias(f"{name}_{c}") for c in ("series", "mean", "sd")]) for name in ("baseline", "current")]
+    # One row per class and feature with the columns of both windows, so that the readings are described once.
+    sides = found.groupBy("category", "feature").pivot("window", ["baseline", "current"]).agg(
+        *[F.first(c).alias(c) for c in ("series", "mean", "sd")])
     named = coefficients.dropDuplicates(["model_id", "class_index"]).select(
         "model_id", "category", *[F.col(f"coef_{c}").alias(c) for c in FEATURE_COLUMNS])
     long = named.unpivot(["model_id", "category"], list(FEATURE_COLUMNS), "feature", "coefficient")
     average = long.groupBy("model_id", "feature").agg(F.avg("coefficient").alias("average"))
-    rows = long.join(average, ["model_id", "feature"]).join(sides[0], ["category", "feature"], "left").join(
-        sides[1], ["category", "feature"], "left")
+    rows = long.join(average, ["model_id", "feature"]).join(sides, ["category", "feature"], "left")
     shift = (F.col("current_mean") - F.col("baseline_mean")) * (F.col("coefficient") - F.col("average"))
     count = [F.coalesce(f"{name}_series", F.lit(0)).cast("bigint").alias(f"{name}_series") for name in ("baseline", "current")]
     return rows.select("model_id", "category", "feature", *count, "baseline_mean", "current_mean", "baseline_sd", "current_sd",
