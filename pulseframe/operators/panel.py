@@ -27,7 +27,9 @@ def complete_daily_panel(readings: DataFrame) -> DataFrame:
     halfway to its neighbours, and its row is repeated for the days it covers;
     nothing is joined with a calendar.
     """
-    daily = latest_per_day(readings.where(is_valid_reading())).drop("category", "loaded_at")
+    # The class would only choose between equal pulses, so it is not exchanged with them.
+    valid = readings.where(is_valid_reading()).withColumn("category", F.lit(None).cast("string"))
+    daily = latest_per_day(valid, values=("pulse",))
     in_order = Window.partitionBy("ts_number").orderBy("datetime")
     gap_before = F.datediff("datetime", F.lag("datetime").over(in_order))
     gap_after = F.datediff(F.lead("datetime").over(in_order), "datetime")

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from pulseframe.operators import cleaning, drift, quality
+from pulseframe.operators import cleaning, drift, panel, quality, upsert
 from pulseframe.plans import jobs
 from pulseframe.sources import csv_files
 from pulseframe.storage import new_run_dir
@@ -155,3 +155,23 @@ def test_drift_describes_the_readings_of_both_windows_once(spark, capsys):
     mean, none = found["athlete", "mean"], found["non_athlete", "mean"]
     assert (mean.baseline_series, mean.current_series, mean.baseline_mean, mean.current_mean, mean.margin_shift) == (2, 1, 55.75, 62.5, -6.75)
     assert (mean.current_sd, none.baseline_series, none.current_series, none.baseline_mean, none.margin_shift) == (None, 0, 0, None, None)
+
+
+def test_the_panel_exchanges_load_times_once_and_no_classes_with_its_daily_values(spark, capsys):
+    at = dt.datetime(2021, 4, 2)
+    rows = [reading("1_1"), (DAY, 61.0, "athlete", " 1_1", 1, at), (DAY, 61.0, "non_athlete", "1_1", 2, at), reading("1_1", 1, None),
+            (DAY, 70.0, "athlete", "1_2", 1, None), reading("1_2", 0, None), reading("1_3", 0, float("nan")), reading("1_3", 0, 99.0),
+            (DAY, 60.0, None, "1_4", 1, at), (DAY, None, "athlete", "1_4", 1, at), reading(None), reading(""), reading("1_5", None)]
+    readings = spark.createDataFrame(rows, SCHEMA)
+    latest = {(r.ts_number, (r.datetime - DAY).days): (str(r.pulse), r.category, r.loaded_at) for r in upsert.latest_per_day(readings).collect()}
+    # The later load wins, then the larger pulse, then the larger class; nulls are lowest and NaN is highest.
+    first = dt.datetime(2021, 4, 1)
+    assert latest == {("1_1", 0): ("61.0", "non_athlete", at), ("1_1", 1): ("None", "athlete", first), ("1_2", 0): ("None", "athlete", first),
+                      ("1_3", 0): ("nan", "athlete", first), ("1_4", 0): ("60.0", None, at)}
+    days = panel.complete_daily_panel(readings)
+    capsys.readouterr()
+    days.explain()
+    exchanged = [line for line in capsys.readouterr().out.splitlines() if "partial_max_by(" in line and "datetime" in line]
+    assert exchanged and all(line.count("loaded_at#") == 1 and "category#" not in line for line in exchanged)
+    assert {(r.ts_number, r.pulse, r.category) for r in days.collect()} == {("1_1", 61.0, "athlete"), ("1_2", 70.0, "athlete"), ("1_3", 99.0, "athlete")}
+    assert days.count() == 270
